@@ -1,0 +1,28 @@
+"""Generated key/value feed, as a load generator for the windowed sums.
+
+Each of ``instances`` parallel sources emits ``rows_per_instance`` pairs
+``(i % keys + 1, 1)``; rows are stamped on an even clock so that windows have
+something to cover.  Generated with ``spark.range``, so every executor makes
+its own share and nothing passes through the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def keyed_sequence(spark: SparkSession, instances: int = 4,
+                   rows_per_instance: int = 20_000_000, keys: int = 10_000,
+                   start_millis: int = 0, rows_per_milli: int = 1,
+                   partitions: int | None = None) -> DataFrame:
+    total = instances * rows_per_instance
+    ids = spark.range(0, total, 1, partitions) if partitions else spark.range(total)
+    inst = (F.col("id") % instances).cast("int")
+    i = F.floor(F.col("id") / instances)
+    return ids.select(
+        F.col("id").alias("seq"),
+        inst.alias("instance"),
+        F.timestamp_millis(F.lit(start_millis) + F.floor(i / rows_per_milli)).alias("ts"),
+        (i % keys + 1).cast("bigint").alias("key"),
+        F.lit(1).cast("bigint").alias("value"))
