@@ -79,3 +79,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{work_dir(spark)}/rdd")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``shopstream`` importable in executor Python workers.
+
+    Jobs that run Python on executors (the search-index writer, the
+    changelog state function) call this once per application: the package
+    is zipped on the driver and distributed with ``addPyFile``.  When the
+    package is already installed on the cluster this is harmless.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="shopstream-pkg-"), "shopstream.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    arc = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, arc)
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -30,6 +30,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.session import ship_package
+
 OVERLOADED = 429
 
 
@@ -43,6 +45,7 @@ class Action:
     doc: dict
     doc_id: str | None = None
     doc_type: str | None = None
+    version: int = 0
 
 
 class HttpBulkTransport:
@@ -58,6 +61,9 @@ class HttpBulkTransport:
             meta = {"_index": a.index}
             if a.doc_id is not None:
                 meta["_id"] = a.doc_id
+            if a.version:
+                meta["version"] = a.version
+                meta["version_type"] = "external_gte"
             if a.doc_type is not None:
                 meta["_type"] = a.doc_type
             lines.append(json.dumps({"index": meta}))
@@ -124,7 +130,8 @@ class FolderTransport:
                 self._seen[key] = seen + 1
                 out.append((OVERLOADED, "es_rejected_execution_exception"))
                 continue
-            record = {"_id": a.doc_id, "_type": a.doc_type, "doc": a.doc}
+            record = {"_id": a.doc_id, "_type": a.doc_type, "_version": a.version,
+                      "doc": a.doc}
             f = self._file(a.index)
             f.write(json.dumps(record, ensure_ascii=False) + "\n")
             touched.add(a.index)
@@ -186,27 +193,31 @@ def deliver(actions: Iterable[Action], transport, flush_size: int = 1,
 
 
 def _actions(rows: Iterator[Row], index_col: str | None, index_name: str | None,
-             id_col: str | None, doc_cols: list[str], doc_type: str | None) -> Iterator[Action]:
+             id_col: str | None, doc_cols: list[str], doc_type: str | None,
+             version: int) -> Iterator[Action]:
     for row in rows:
         d = row.asDict()
         yield Action(index=d[index_col] if index_col else index_name,
                      doc={c: d[c] for c in doc_cols},
                      doc_id=None if id_col is None or d[id_col] is None else str(d[id_col]),
-                     doc_type=doc_type)
+                     doc_type=doc_type, version=version)
 
 
 def index_documents(df: DataFrame, settings: IndexSettings, doc_cols: list[str],
                     index: str | None = None, index_col: str | None = None,
-                    id_col: str | None = None) -> None:
+                    id_col: str | None = None, version: int = 0) -> None:
     """Deliver each row's ``doc_cols`` as one document.
 
     The index is a fixed name or a per-row column (e.g. a dated index).
-    Runs as a Spark action: every partition delivers its own rows.
+    ``version`` (e.g. a streaming batch id) orders rewrites of one document
+    id: the index keeps the highest version.  Runs as a Spark action: every
+    partition delivers its own rows.
     """
     if (index is None) == (index_col is None):
         raise ValueError("give exactly one of index and index_col")
     cols = list(dict.fromkeys(doc_cols + [c for c in (index_col, id_col) if c]))
     settings_ = settings
+    ship_package(df.sparkSession)
 
     def run(rows: Iterator[Row]) -> None:
         transport = settings_.transport
@@ -214,7 +225,8 @@ def index_documents(df: DataFrame, settings: IndexSettings, doc_cols: list[str],
             transport = FolderTransport(transport.root, transport.overload_first,
                                         transport.fail_ids)
         try:
-            deliver(_actions(rows, index_col, index, id_col, doc_cols, settings_.doc_type),
+            deliver(_actions(rows, index_col, index, id_col, doc_cols, settings_.doc_type,
+                             version),
                     transport, settings_.flush_size, settings_.max_retries,
                     settings_.backoff_seconds)
         finally:
@@ -227,11 +239,13 @@ def read_folder_index(spark: SparkSession, root: str, index: str,
                       doc_schema: str) -> DataFrame:
     """Documents a :class:`FolderTransport` index holds.
 
-    Documents with an id are kept once per id (a replay overwrites);
-    documents without one are all kept, as a search index would.
+    Documents with an id are kept once per id, the highest version winning
+    (a replay or an update overwrites); documents without one are all kept,
+    as a search index would.
     """
-    schema = f"_id STRING, _type STRING, doc STRUCT<{doc_schema}>"
+    schema = f"_id STRING, _type STRING, _version BIGINT, doc STRUCT<{doc_schema}>"
     raw = spark.read.schema(schema).json(os.path.join(root, index))
-    with_id = raw.where(F.col("_id").isNotNull()).dropDuplicates(["_id"])
-    without = raw.where(F.col("_id").isNull())
+    with_id = (raw.where(F.col("_id").isNotNull()).groupBy("_id")
+               .agg(F.max_by("doc", "_version").alias("doc")))
+    without = raw.where(F.col("_id").isNull()).select("_id", "doc")
     return with_id.unionByName(without).select(F.col("_id").alias("doc_id"), "doc.*")

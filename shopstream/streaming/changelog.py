@@ -1,0 +1,77 @@
+"""Streaming retraction changelog of a running count (per key state).
+
+State per key is two numbers: the running total and whether the key has been
+seen.  Each micro-batch hands a key's new rows to the state function, which
+orders them, counts them and emits the changelog rows vectorised with numpy:
+
+* the key's first row ever emits ``(true, total)``, even when that is 0;
+* each later row with a non-null counted value emits ``(false, old)`` and
+  ``(true, old + 1)``;
+* other rows emit nothing.
+
+A key's rows of one micro-batch are handled in one task; the size of a
+micro-batch is bounded with ``maxFilesPerTrigger`` on the source.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from shopstream.session import ship_package
+
+STATE_SCHEMA = "total BIGINT, seen BOOLEAN"
+
+
+def _changes(order_cols: list[str], key_name: str, counted: str):
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+             ) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True)
+        rows = rows.sort_values(order_cols, kind="stable", ignore_index=True)
+        total0, seen = (state.get if state.exists else (0, False))
+        c = rows[counted].notna().to_numpy().astype(np.int64)
+        totals = total0 + np.cumsum(c)
+        first = np.zeros(len(rows), dtype=bool)
+        if not seen:
+            first[0] = True
+        change = (c == 1) & ~first
+        idx_first = np.flatnonzero(first)
+        idx_change = np.flatnonzero(change)
+        # Each change emits a retraction then an insertion; interleave them.
+        pos = np.concatenate([idx_first, idx_change, idx_change])
+        rank = np.concatenate([np.zeros(len(idx_first)), np.zeros(len(idx_change)),
+                               np.ones(len(idx_change))])
+        flags = np.concatenate([np.ones(len(idx_first), dtype=bool),
+                                np.zeros(len(idx_change), dtype=bool),
+                                np.ones(len(idx_change), dtype=bool)])
+        values = np.concatenate([totals[idx_first], totals[idx_change] - 1,
+                                 totals[idx_change]])
+        order = np.lexsort((rank, pos))
+        out = rows.loc[pos[order], order_cols].reset_index(drop=True)
+        out["is_insert"] = flags[order]
+        out[key_name] = key[0]
+        out["total"] = values[order].astype(np.int64)
+        state.update((int(totals[-1]) if len(totals) else int(total0), True))
+        yield out
+    return step
+
+
+def stream_count_changelog(rows: DataFrame, key: str, counted: str,
+                           order_cols: list[str], order_types: str) -> DataFrame:
+    """Changelog rows ``(*order_cols, is_insert, key, total)`` of a stream.
+
+    ``order_types`` is the DDL of the order columns, e.g.
+    ``"file_name STRING, line_no BIGINT"``.
+    """
+    ship_package(rows.sparkSession)
+    key_type = dict(rows.dtypes)[key]
+    out_schema = f"{order_types}, is_insert BOOLEAN, {key} {key_type.upper()}, total BIGINT"
+    needed = rows.select(key, counted, *order_cols)
+    return needed.groupBy(F.col(key)).applyInPandasWithState(
+        _changes(order_cols, key, counted), out_schema, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
