@@ -162,6 +162,7 @@ def deliver(actions: Iterable[Action], transport, flush_size: int = 1,
     batch: list[Action] = []
 
     def flush(pending: list[Action]) -> int:
+        size = len(pending)
         attempt = 0
         while pending:
             results = transport.send(pending)
@@ -173,7 +174,7 @@ def deliver(actions: Iterable[Action], transport, flush_size: int = 1,
                     raise BulkIndexError(f"index {action.index} rejected document "
                                          f"{action.doc_id}: {status} {error}")
             if not retry:
-                return len(pending)
+                return size
             attempt += 1
             if attempt > max_retries:
                 raise BulkIndexError(f"{len(retry)} documents still rejected for "
