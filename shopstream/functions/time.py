@@ -87,3 +87,14 @@ def utc_day_of_timestamp(col: Column | str) -> Column:
     """The UTC calendar date of a TIMESTAMP, whatever the session time zone."""
     c = F.col(col) if isinstance(col, str) else col
     return utc_day_of_millis(F.unix_millis(c))
+
+
+def with_processing_time(df, name: str = "ts"):
+    """Stamp rows with the time they are processed (arrival time).
+
+    Spark evaluates ``current_timestamp()`` once per query run, so on a
+    stream all rows of one micro-batch share a stamp: windows are only as
+    fine as the trigger interval.  Prefer a source timestamp when there is
+    one; this serves sources that carry none.
+    """
+    return df.withColumn(name, F.current_timestamp())

@@ -38,3 +38,31 @@ def sliding_key_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sliding_key_sum_whole_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.sliding_key_sum(read_table(spark, tables_dir, TICKS), with_rows=True)
+
+
+def index_bulk_delivery(spark: SparkSession, tables_dir: str, index: str = "orders",
+                        settings=None, root: str | None = None,
+                        flush_size: int = 1000) -> DataFrame:
+    """Deliver the merged orders to a search index in bulk requests.
+
+    One document per order, id = its ``seq`` (a redelivered order
+    overwrites).  Overloaded items are resent with backoff, other rejections
+    fail the job.  With the default file-backed index the held documents are
+    read back.
+    """
+    from pyspark.sql import functions as F
+
+    from shopstream.session import new_run_dir
+    from shopstream.sinks.index import (
+        FolderTransport,
+        IndexSettings,
+        index_documents,
+        read_folder_index,
+    )
+    if settings is None:
+        settings = IndexSettings(FolderTransport(root or new_run_dir(spark, "index")),
+                                 flush_size=flush_size)
+    docs = render.order_documents(orders.order_union(read_table(spark, tables_dir, ORDERS)))
+    docs = docs.select(F.col("seq").cast("string").alias("doc_id"), "data")
+    index_documents(docs, settings, ["data"], index=index, id_col="doc_id")
+    return read_folder_index(spark, settings.transport.root, index, "data STRING")

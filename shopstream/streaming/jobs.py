@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.documents import text_fields
 from shopstream.functions.text import delimited_text
-from shopstream.functions.time import report_day
+from shopstream.functions.time import report_day, with_processing_time
 from shopstream.operators import ads, orders, visits, windows
 from shopstream.plans.logs import read_ingested_records
 from shopstream.schemas import (
@@ -102,10 +102,20 @@ def stream_running_count_by_age(spark: SparkSession, tables_dir: str,
     dirs = RunDirs(spark, "stream_running_count_by_age", run_dir)
     face = stream_table(spark, tables_dir, "face_sightings", FACE_SIGHTING_FIELDS,
                         max_files_per_trigger)
-    _upsert(visits.identified_visits_by_age(face), dirs, "running_count_by_age")
+    counts = spark.sql(RUNNING_COUNT_QUERY, face=face)
+    _upsert(counts, dirs, "running_count_by_age")
     return latest_per_key(spark, dirs.output, ["ageRange"], ["ageRange", "total"])
 
 
+# SQL over a streaming table: Catalyst plans it as an incremental aggregate.
+RUNNING_COUNT_QUERY = "SELECT ageRange, COUNT(id) AS total FROM {face} GROUP BY ageRange"
+ORDER_UNION_QUERY = """
+SELECT * FROM {feed_a} WHERE amount > 2
+UNION ALL
+SELECT * FROM {feed_b} WHERE amount < 2
+"""
+
+
 def stream_ad_totals(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Engagement totals per screen, advertisement and sex, kept current."""
@@ -198,8 +208,7 @@ def stream_order_union(spark: SparkSession, tables_dir: str, run_dir: str | None
     """Large feed-A and small feed-B orders, insert-only, each emitted once."""
     dirs = RunDirs(spark, "stream_order_union", run_dir)
     feed_a, feed_b = _order_feeds(spark, tables_dir, max_files_per_trigger)
-    keep_a, keep_b = orders.large_a_small_b()
-    merged = orders.filtered_union(feed_a, feed_b, keep_a, keep_b)
+    merged = spark.sql(ORDER_UNION_QUERY, feed_a=feed_a, feed_b=feed_b)
     run_available(_start(merged, dirs, "order_union", "append").format("parquet")
                   .start(dirs.output))
     return spark.read.parquet(dirs.output).select(*[n for n, _ in SHOP_ORDER_FIELDS])
@@ -278,10 +287,12 @@ def stream_face_window_index(spark: SparkSession, tables_dir: str, prefix: str =
                              run_dir: str | None = None,
                              max_files_per_trigger: int | None = None,
                              log_folder: str | None = None,
-                             settings: IndexSettings | None = None) -> DataFrame:
+                             settings: IndexSettings | None = None,
+                             clock: str = "modified_at") -> DataFrame:
     """Sum of sighting ids per five-minute window of file arrival, indexed.
 
-    Windows are on the file's ``modified_at`` (arrival time);
+    Windows are on the file's ``modified_at`` (arrival time), or with
+    ``clock="processing"`` on the moment each micro-batch is processed;
     ``ageRange``/``gender`` come from the window's last record.  Documents go
     to ``prefix`` + as_of's day (``yyyy-MM-dd``), fixed for the whole run.
     """
@@ -291,6 +302,8 @@ def stream_face_window_index(spark: SparkSession, tables_dir: str, prefix: str =
     lines = _face_lines(spark, tables_dir, log_folder, max_files_per_trigger)
     records = log_records(lines, FACE_LOG, keep=("modified_at", "file_name", "line_no"))
     order = F.struct("modified_at", "file_name", "line_no")
+    if clock == "processing":
+        records = with_processing_time(records, "modified_at")
     sums = windows.window_face_id_sum(records.withColumn("_order", order),
                                       time_col="modified_at", order_by="_order")
     docs = sums.select(_window_id("window_start", "window_end").alias("doc_id"),
