@@ -78,7 +78,7 @@ HAND_MADE = [
     '{"id":4,"x":1}', '{"id":"2","gender":1}', "{}", "", "   \t", "null", " null\r",
     "{bad", '{"ID":3}', '[{"id":5}]', '{"id":6} trailing', '{"id":1.0}',
     '{"id":99999999999999999999}', '{"gender":"\\u3000x"}', '{"id":"n/a"}',
-    '{"id":-5}', '{"enterTime":"0012"}', '{"id":null,"visitorId":"7"}\r',
+    '{"id":-5}', '{"id":"-5"}', '{"visitorId":-7,"id":"8"}', '{"enterTime":"0012"}', '{"id":null,"visitorId":"7"}\r',
     '"text"', "123", "[]", '{"ageRange":" 18-25\\t"}',
 ]
 
