@@ -27,7 +27,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.session import ship_package
@@ -193,26 +193,32 @@ def deliver(actions: Iterable[Action], transport, flush_size: int = 1,
     return delivered
 
 
-def _actions(rows: Iterator[Row], index_col: str | None, index_name: str | None,
+def _actions(records: Iterable[dict], index_col: str | None, index_name: str | None,
              id_col: str | None, doc_cols: list[str], doc_type: str | None,
              version: int) -> Iterator[Action]:
-    for row in rows:
-        d = row.asDict()
+    for d in records:
         yield Action(index=d[index_col] if index_col else index_name,
                      doc={c: d[c] for c in doc_cols},
                      doc_id=None if id_col is None or d[id_col] is None else str(d[id_col]),
                      doc_type=doc_type, version=version)
 
 
+def _plain_records(pdf) -> list[dict]:
+    """pandas rows as dicts of plain Python values, nulls as None."""
+    frame = pdf.astype(object).where(pdf.notna(), None)
+    return frame.to_dict("records")
+
+
 def index_documents(df: DataFrame, settings: IndexSettings, doc_cols: list[str],
                     index: str | None = None, index_col: str | None = None,
-                    id_col: str | None = None, version: int = 0) -> None:
-    """Deliver each row's ``doc_cols`` as one document.
+                    id_col: str | None = None, version: int = 0) -> int:
+    """Deliver each row's ``doc_cols`` as one document; returns the count.
 
     The index is a fixed name or a per-row column (e.g. a dated index).
     ``version`` (e.g. a streaming batch id) orders rewrites of one document
-    id: the index keeps the highest version.  Runs as a Spark action: every
-    partition delivers its own rows.
+    id: the index keeps the highest version.  Rows reach Python in Arrow
+    batches (``mapInPandas``); every partition delivers its own rows and
+    reports only its delivered count back to the driver.
     """
     if (index is None) == (index_col is None):
         raise ValueError("give exactly one of index and index_col")
@@ -220,20 +226,26 @@ def index_documents(df: DataFrame, settings: IndexSettings, doc_cols: list[str],
     settings_ = settings
     ship_package(df.sparkSession)
 
-    def run(rows: Iterator[Row]) -> None:
+    def run(batches):
+        import pandas as pd
         transport = settings_.transport
         if isinstance(transport, FolderTransport):
             transport = FolderTransport(transport.root, transport.overload_first,
                                         transport.fail_ids)
+        delivered = 0
         try:
-            deliver(_actions(rows, index_col, index, id_col, doc_cols, settings_.doc_type,
-                             version),
+            for pdf in batches:
+                delivered += deliver(
+                    _actions(_plain_records(pdf), index_col, index, id_col, doc_cols,
+                             settings_.doc_type, version),
                     transport, settings_.flush_size, settings_.max_retries,
                     settings_.backoff_seconds)
         finally:
             transport.close()
+        yield pd.DataFrame({"delivered": [delivered]})
 
-    df.select(*cols).foreachPartition(run)
+    counts = df.select(*cols).mapInPandas(run, "delivered BIGINT")
+    return int(counts.agg(F.sum("delivered")).first()[0] or 0)
 
 
 def read_folder_index(spark: SparkSession, root: str, index: str,
