@@ -11,8 +11,10 @@ Distributed prefix count: a running count over a whole key would put one key
 cut into buckets by a coarse, order-preserving bucket expression; a window
 counts within each (key, bucket), and a small table of per-bucket totals
 gives every bucket its offset.  A task then never holds more than one bucket
-of one key, and the big side is not shuffled again for the offset join (it is
-already partitioned by (key, bucket)).
+of one key.  The offsets table has one row per (key, bucket); Spark may
+broadcast it when its measured size is small, and otherwise joins it by
+(key, bucket), which the big side is already partitioned by, so the big side
+is never shuffled a second time.
 """
 
 from __future__ import annotations
@@ -39,8 +41,11 @@ def count_changelog(rows: DataFrame, key: str, counted: str,
     if bucket is None:
         bucket = [F.floor(F.col(order_cols[0]) / DEFAULT_BUCKET_ROWS)]
     bucket_names = [f"_b{i}" for i in range(len(bucket))]
+    # The key travels as a one-field struct: never null itself, so plain
+    # equality joins it (a null age range included) and the offset join can
+    # reuse the (key, bucket) partitioning of the window below.
     base = rows.select(
-        F.col(key).alias("_key"), *order_cols,
+        F.struct(F.col(key).alias("k")).alias("_key"), *order_cols,
         F.col(counted).isNotNull().cast("bigint").alias("_c"),
         *[b.alias(n) for b, n in zip(bucket, bucket_names)])
 
@@ -56,8 +61,7 @@ def count_changelog(rows: DataFrame, key: str, counted: str,
                .select(*[F.col(c).alias(f"o{c}") for c in part],
                        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
                        F.coalesce(F.sum("_kb").over(before), F.lit(0)).alias("_k_before")))
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(c).eqNullSafe(F.col(f"o{c}")) for c in part])
+    cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"o{c}") for c in part])
     joined = local.join(offsets, cond, "inner")
 
     total = F.col("_k_before") + F.col("_k")
@@ -68,7 +72,7 @@ def count_changelog(rows: DataFrame, key: str, counted: str,
               .when(F.col("_c") == 1, F.array(change, insert)))
     out = joined.select(*order_cols, F.col("_key"), F.explode(events).alias("_e"))
     return out.select(*order_cols, F.col("_e.is_insert").alias("is_insert"),
-                      F.col("_key").alias(key), F.col("_e.total").alias(total_name))
+                      F.col("_key.k").alias(key), F.col("_e.total").alias(total_name))
 
 
 def age_count_changelog(face: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
