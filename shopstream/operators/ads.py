@@ -9,7 +9,7 @@ of them from the same row through one struct.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.schemas import AD_FIELDS, AD_MEASURES, AD_TOTAL_KEYS
@@ -90,3 +90,96 @@ SELECT dateTime, deviceNumber, advertisementName, count(*) AS plays,
        CAST(sum(watchNumber) AS BIGINT) AS watchNumber, min(playTime) AS first_play
 FROM r GROUP BY dateTime, deviceNumber, advertisementName
 """
+
+
+# Viewer age bands (upper bounds inclusive), the same bands the cameras use.
+AGE_BANDS = [(17, "0-17"), (25, "18-25"), (35, "26-35"), (45, "36-45"), (60, "46-60")]
+OLDEST_BAND = "60+"
+UNKNOWN_BAND = "unknown"
+
+
+def age_band(age_text: Column) -> Column:
+    """Band of an age given as text; ``unknown`` when it is not a whole number."""
+    years = F.when(age_text.rlike(r"^[0-9]+$"), age_text.try_cast("int"))
+    band = F.when(years.isNull(), F.lit(UNKNOWN_BAND))
+    for upper, name in AGE_BANDS:
+        band = band.when(years <= upper, F.lit(name))
+    return band.otherwise(F.lit(OLDEST_BAND))
+
+
+def ad_engagement_by_age_band(ads: DataFrame) -> DataFrame:
+    """Plays and engagement per advertisement and viewer age band.
+
+    Redelivered copies (same ``seq``) count once.
+    """
+    rows = (ads.select("seq", "advertisementName", "age", *AD_MEASURES)
+            .dropDuplicates(["seq"]))
+    return rows.groupBy("advertisementName", age_band(F.col("age")).alias("age_band")).agg(
+        F.count(F.lit(1)).alias("plays"), *_measure_sums())
+
+
+AD_ENGAGEMENT_BY_AGE_BAND_SQL = """
+WITH r AS (SELECT DISTINCT seq, advertisementName, age, duration, exposuresNumber,
+                  touchNumber, watchNumber FROM ad_plays),
+b AS (SELECT *, CASE WHEN NOT regexp_full_match(coalesce(age, ''), '[0-9]+') THEN 'unknown'
+                     WHEN CAST(age AS INT) <= 17 THEN '0-17'
+                     WHEN CAST(age AS INT) <= 25 THEN '18-25'
+                     WHEN CAST(age AS INT) <= 35 THEN '26-35'
+                     WHEN CAST(age AS INT) <= 45 THEN '36-45'
+                     WHEN CAST(age AS INT) <= 60 THEN '46-60' ELSE '60+' END AS age_band
+      FROM r)
+SELECT advertisementName, age_band, count(*) AS plays, sum(duration) AS duration,
+       sum(exposuresNumber) AS exposuresNumber, CAST(sum(touchNumber) AS BIGINT) AS touchNumber,
+       CAST(sum(watchNumber) AS BIGINT) AS watchNumber
+FROM b GROUP BY advertisementName, age_band
+"""
+
+
+def screen_idle_gaps(ads: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Per screen and play day: plays, first and last play, longest idle gap.
+
+    The longest gap (seconds between consecutive plays by ``playTime``) is
+    found without sorting a whole screen-day in one task: plays are cut into
+    ``bucket_seconds`` buckets, gaps inside a bucket come from a window over
+    that bucket alone, and gaps between buckets from a window over the
+    per-bucket first/last plays (at most one row per bucket).  Plays without
+    a ``HH:mm:ss`` play time are left out; copies (same ``seq``) count once.
+    """
+    clock = F.split(F.col("playTime"), ":")
+    secs = (clock.getItem(0).try_cast("int") * 3600 + clock.getItem(1).try_cast("int") * 60
+            + clock.getItem(2).try_cast("int"))
+    rows = (ads.where(F.col("playTime").rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"))
+            .select("seq", "deviceNumber", "dateTime", secs.alias("t"))
+            .dropDuplicates(["seq"])
+            .withColumn("b", F.floor(F.col("t") / bucket_seconds)))
+    keys = ["deviceNumber", "dateTime"]
+    in_bucket = Window.partitionBy(*keys, "b").orderBy("t")
+    inner = (rows.withColumn("gap", F.col("t") - F.lag("t").over(in_bucket))
+             .groupBy(*keys, "b")
+             .agg(F.count(F.lit(1)).alias("plays"), F.min("t").alias("lo"),
+                  F.max("t").alias("hi"), F.max("gap").alias("gap")))
+    across = Window.partitionBy(*keys).orderBy("b")
+    buckets = inner.withColumn("cross_gap", F.col("lo") - F.lag("hi").over(across))
+    out = buckets.groupBy(*keys).agg(
+        F.sum("plays").alias("plays"), F.min("lo").alias("_first"), F.max("hi").alias("_last"),
+        F.greatest(F.max("gap"), F.max("cross_gap")).alias("longest_gap_seconds"))
+
+    def as_text(c):
+        return F.format_string("%02d:%02d:%02d", F.floor(c / 3600), F.floor(c % 3600 / 60),
+                               c % 60)
+    return out.select(*keys, "plays", as_text(F.col("_first")).alias("first_play"),
+                      as_text(F.col("_last")).alias("last_play"),
+                      F.col("longest_gap_seconds").cast("bigint").alias("longest_gap_seconds"))
+
+
+SCREEN_IDLE_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT seq, deviceNumber, dateTime, playTime FROM ad_plays
+           WHERE regexp_full_match(playTime, '[0-9]{2}:[0-9]{2}:[0-9]{2}')),
+t AS (SELECT deviceNumber, dateTime, playTime,
+             CAST(substr(playTime, 1, 2) AS INT) * 3600 + CAST(substr(playTime, 4, 2) AS INT) * 60
+             + CAST(substr(playTime, 7, 2) AS INT) AS s FROM r),
+g AS (SELECT *, s - lag(s) OVER (PARTITION BY deviceNumber, dateTime ORDER BY s) AS gap FROM t)
+SELECT deviceNumber, dateTime, count(*) AS plays, min(playTime) AS first_play,
+       max(playTime) AS last_play, CAST(max(gap) AS BIGINT) AS longest_gap_seconds
+FROM g GROUP BY deviceNumber, dateTime
+"""

@@ -238,3 +238,35 @@ def dedup_by_seq(df: DataFrame, key: str = "seq") -> DataFrame:
 
 
 FACE_SIGHTINGS_DEDUP_SQL = "SELECT DISTINCT * FROM face_sightings"
+
+
+def returning_visitors_by_day(face: DataFrame) -> DataFrame:
+    """Known visitors per UTC day and age range, split into new and returning.
+
+    A visitor is *new* on the first UTC day they are seen at all (in any age
+    range) and *returning* on every later day.  Sightings without
+    ``enterTime`` or ``visitorId`` are left out.  The sightings are first
+    reduced to distinct (visitor, day, age range) rows, so a badge seen all
+    day costs a few rows before the join with each visitor's first day.
+    """
+    day = utc_day_of_millis("enterTime").alias("day")
+    seen = (face.where(F.col("enterTime").isNotNull() & F.col("visitorId").isNotNull())
+            .select("visitorId", day, "ageRange").distinct())
+    first = seen.groupBy("visitorId").agg(F.min("day").alias("first_day"))
+    joined = seen.join(first, "visitorId")
+    return joined.groupBy("day", "ageRange").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_if(F.col("day") == F.col("first_day")).alias("new_visitors"),
+        F.count_if(F.col("day") > F.col("first_day")).alias("returning_visitors"))
+
+
+RETURNING_VISITORS_BY_DAY_SQL = """
+WITH seen AS (
+  SELECT DISTINCT visitorId, CAST(make_timestamp(enterTime * 1000) AS DATE) AS day, ageRange
+  FROM face_sightings WHERE enterTime IS NOT NULL AND visitorId IS NOT NULL),
+first AS (SELECT visitorId, min(day) AS first_day FROM seen GROUP BY visitorId)
+SELECT day, ageRange, count(*) AS visitors,
+       count(*) FILTER (WHERE day = first_day) AS new_visitors,
+       count(*) FILTER (WHERE day > first_day) AS returning_visitors
+FROM seen JOIN first USING (visitorId) GROUP BY day, ageRange
+"""

@@ -24,3 +24,11 @@ def ad_totals_by_device_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ad_record_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return render.ad_record_lines(read_table(spark, tables_dir, ADS))
+
+
+def ad_engagement_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.ad_engagement_by_age_band(read_table(spark, tables_dir, ADS))
+
+
+def screen_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.screen_idle_gaps(read_table(spark, tables_dir, ADS))

@@ -120,3 +120,7 @@ def face_window_documents(spark: SparkSession, tables_dir: str, prefix: str = "f
 
 def age_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog.age_count_changelog(_face(spark, tables_dir))
+
+
+def returning_visitors_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.returning_visitors_by_day(_face(spark, tables_dir))

@@ -213,3 +213,19 @@ def test_approx_within_tolerance(spark, sf001):
     for r in approx.approx_daily_unique_visitors(f).collect():
         e = exact_daily[(r.day, r.ageRange)]
         assert abs(r.unique_visitors - e) <= (2 if e < 40 else 0.05 * e)
+
+
+def test_idle_gaps_do_not_depend_on_bucket_width(spark, sf001):
+    from shopstream.sources.tables import read_table
+    plays = read_table(spark, sf001, "ad_plays")
+    results = [sorted(map(tuple, ads.screen_idle_gaps(plays, width).collect()), key=str)
+               for width in (1, 60, 86_400)]
+    assert results[0] == results[1] == results[2]
+
+
+def test_age_bands(spark):
+    df = spark.createDataFrame([(a,) for a in ["0", "17", "18", "60", "61", "unknown", None,
+                                               " 30", "30"]], "age string")
+    got = [r.b for r in df.select(ads.age_band(F.col("age")).alias("b")).collect()]
+    assert got == ["0-17", "0-17", "18-25", "46-60", "60+", "unknown", "unknown", "unknown",
+                   "26-35"]
