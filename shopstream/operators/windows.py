@@ -109,15 +109,54 @@ FROM face_sightings WHERE enterTime IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+def _duration_micros(text: str) -> int:
+    number, unit = text.split()
+    scale = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
+             "minute": 60_000_000, "hour": 3_600_000_000}[unit.rstrip("s")]
+    return int(float(number) * scale)
+
+
 def sliding_key_sum(ticks: DataFrame, size: str = "2500 milliseconds",
                     slide: str = "500 milliseconds", time_col: str = "ts",
-                    key: Column | str = "key", with_rows: bool = False) -> DataFrame:
+                    key: Column | str = "key", with_rows: bool = False,
+                    method: str = "auto") -> DataFrame:
     """Per-key sums over sliding windows; each row lands in size/slide windows.
 
     ``key`` may be any grouping column or expression.  ``with_rows`` adds the
     row count per window and key (the whole-window form of the same result).
+
+    Two plans give the same rows:
+
+    * ``"panes"`` (batch, when size is a multiple of slide): sum per key and
+      slide-long pane first, then spread each pane total over the size/slide
+      windows covering it.  Dense feeds, where a key has many rows per pane,
+      shrink by orders of magnitude before the expansion;
+    * ``"window"``: ``F.window`` expands every row into its windows before the
+      partial aggregate.  Streams use it (a stream allows one aggregation).
+
+    ``"auto"`` picks panes for batch input and the window form for streams.
     """
     key_col = (F.col(key) if isinstance(key, str) else key).alias("key")
+    size_us, slide_us = _duration_micros(size), _duration_micros(slide)
+    if method == "auto":
+        method = "window" if ticks.isStreaming or size_us % slide_us else "panes"
+    if method == "panes":
+        per_pane = size_us // slide_us
+        pane = F.floor(F.unix_micros(time_col) / slide_us).alias("pane")
+        aggs = [F.sum("value").alias("value")]
+        if with_rows:
+            aggs.append(F.count(F.lit(1)).alias("rows"))
+        panes = ticks.groupBy(key_col, pane).agg(*aggs)
+        spread = panes.select(
+            "key", F.explode(F.sequence(F.col("pane") - (per_pane - 1), F.col("pane"))).alias("w"),
+            "value", *(["rows"] if with_rows else []))
+        totals = [F.sum("value").alias("value")]
+        if with_rows:
+            totals.append(F.sum("rows").alias("rows"))
+        out = spread.groupBy("key", "w").agg(*totals)
+        return out.select(F.timestamp_micros(F.col("w") * slide_us).alias("window_start"),
+                          F.timestamp_micros(F.col("w") * slide_us + size_us).alias("window_end"),
+                          "key", "value", *(["rows"] if with_rows else []))
     aggs = [F.sum("value").alias("value")]
     if with_rows:
         aggs.append(F.count(F.lit(1)).alias("rows"))
