@@ -95,7 +95,9 @@ def with_sighting_time(face: DataFrame, name: str = "sighted_at") -> DataFrame:
 
 def tumbling_visits_by_age(face: DataFrame, size: str = "5 minutes") -> DataFrame:
     """Visits and identified visits per event-time window of ``enterTime``."""
-    rows = with_sighting_time(face.where(F.col("enterTime").isNotNull()))
+    rows = face.where(F.col("enterTime").isNotNull())
+    if "sighted_at" not in rows.columns:
+        rows = with_sighting_time(rows)
     out = rows.groupBy(F.window("sighted_at", size), "ageRange").agg(
         F.count(F.lit(1)).alias("visits"), F.count("id").alias("identified"))
     return out.select(*_bounds(), "ageRange", "visits", "identified")

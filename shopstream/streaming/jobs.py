@@ -129,15 +129,21 @@ def stream_ad_totals(spark: SparkSession, tables_dir: str, run_dir: str | None =
 def stream_visits_by_age_window(spark: SparkSession, tables_dir: str,
                                 run_dir: str | None = None,
                                 max_files_per_trigger: int | None = None,
-                                size: str = "5 minutes") -> DataFrame:
+                                size: str = "5 minutes",
+                                watermark: str | None = None) -> DataFrame:
     """Visits per age range in event-time windows; late rows still count.
 
-    No watermark: a row six hours late updates its window's state, and every
-    window's latest counts are written as they change.
+    Without ``watermark`` nothing is dropped: a row six hours late updates
+    its window's state, and every window's latest counts are written as they
+    change; state then grows with the covered time span.  An endless stream
+    passes a delay (e.g. ``"12 hours"``) so windows older than it are
+    finalised and their state freed.
     """
     dirs = RunDirs(spark, "stream_visits_by_age_window", run_dir)
     face = stream_table(spark, tables_dir, "face_sightings", FACE_SIGHTING_FIELDS,
                         max_files_per_trigger)
+    if watermark:
+        face = windows.with_sighting_time(face).withWatermark("sighted_at", watermark)
     counts = windows.tumbling_visits_by_age(face, size)
     _upsert(counts, dirs, "visits_by_age_window")
     return latest_per_key(spark, dirs.output, ["window_start", "ageRange"], counts.columns)
@@ -146,17 +152,21 @@ def stream_visits_by_age_window(spark: SparkSession, tables_dir: str,
 def stream_hourly_unique_visitors(spark: SparkSession, tables_dir: str,
                                   run_dir: str | None = None,
                                   max_files_per_trigger: int | None = None,
-                                  rsd: float = 0.01) -> DataFrame:
+                                  rsd: float = 0.01,
+                                  watermark: str | None = None) -> DataFrame:
     """Estimated unique known visitors per sighting hour and age range.
 
     The HyperLogLog sketch keeps each window's state at a fixed size however
-    many visitors it sees.
+    many visitors it sees.  ``watermark`` (off by default, so no row is
+    dropped) bounds how long an hour's state is kept on an endless stream.
     """
     dirs = RunDirs(spark, "stream_hourly_unique_visitors", run_dir)
     face = stream_table(spark, tables_dir, "face_sightings", FACE_SIGHTING_FIELDS,
                         max_files_per_trigger)
     rows = windows.with_sighting_time(
         face.where(F.col("enterTime").isNotNull() & F.col("visitorId").isNotNull()))
+    if watermark:
+        rows = rows.withWatermark("sighted_at", watermark)
     counts = (rows.groupBy(F.window("sighted_at", "1 hour"), "ageRange")
               .agg(F.count(F.lit(1)).alias("visits"),
                    F.approx_count_distinct("visitorId", rsd).alias("unique_visitors"))

@@ -49,3 +49,22 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     if exc is not None:
         raise RuntimeError(f"streaming query failed: {exc}")
     return query
+
+
+def console_print(df: DataFrame, label: str | None = None, rows: int = 20,
+                  checkpoint: str | None = None) -> StreamingQuery:
+    """Print each micro-batch's rows to the driver's console, optionally
+    prefixed with a label column (the console sink shows ``rows`` rows per
+    batch)."""
+    out = df if label is None else df.select(F.lit(label).alias("label"), "*")
+    writer = (out.writeStream.format("console").option("numRows", str(rows))
+              .option("truncate", "false").trigger(availableNow=True))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    mode = "append" if not df.isStreaming or not _has_aggregate(df) else "update"
+    return writer.outputMode(mode).start()
+
+
+def _has_aggregate(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().analyzed().toString()
+    return "Aggregate" in plan
