@@ -145,3 +145,22 @@ def test_ingest_and_rejects_partition_every_line(spark, sf001):
     assert records.count() == classified.where(F.col(STATUS) == "record").count()
     assert rejects.count() == classified.where(F.col(STATUS) == "bad").count()
     assert records.select("file_name", "line_no").distinct().count() == records.count()
+
+
+def test_large_file_split_across_tasks_keeps_line_numbers(spark, scratch):
+    from shopstream.sources.logs import read_log_folder
+    import os
+    os.makedirs(os.path.join(scratch, "big"))
+    with open(os.path.join(scratch, "big", "a.json"), "w", newline="") as f:
+        for i in range(30000):
+            f.write('{"id":%d}\r\n' % i if i % 7 else "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = read_log_folder(spark, scratch)
+        assert rows.rdd.getNumPartitions() > 1
+        got = {r.line_no: r.line for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 30000
+    assert all(got[i + 1] == ('{"id":%d}\r' % i if i % 7 else "") for i in range(30000))
