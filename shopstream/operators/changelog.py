@@ -32,11 +32,15 @@ DEFAULT_BUCKET_ROWS = 1 << 20
 def count_changelog(rows: DataFrame, key: str, counted: str,
                     order_cols: Sequence[str],
                     bucket: Sequence[Column] | None = None,
-                    total_name: str = "total") -> DataFrame:
+                    total_name: str = "total",
+                    prior: DataFrame | None = None) -> DataFrame:
     """Changelog rows ``(*order_cols, is_insert, key, total)``.
 
     ``bucket`` lists expressions that never decrease along ``order_cols``
-    (default: ``seq`` in blocks of :data:`DEFAULT_BUCKET_ROWS`).
+    (default: ``seq`` in blocks of :data:`DEFAULT_BUCKET_ROWS`).  ``prior``
+    holds ``(key, total)`` of keys already seen before these rows (for a
+    stream, the state after earlier micro-batches): their totals continue
+    and their first row here is not a first row.
     """
     if bucket is None:
         bucket = [F.floor(F.col(order_cols[0]) / DEFAULT_BUCKET_ROWS)]
@@ -61,6 +65,15 @@ def count_changelog(rows: DataFrame, key: str, counted: str,
                .select(*[F.col(c).alias(f"o{c}") for c in part],
                        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
                        F.coalesce(F.sum("_kb").over(before), F.lit(0)).alias("_k_before")))
+    if prior is not None:
+        start = prior.select(F.struct(F.col(key).alias("k")).alias("_pkey"),
+                             F.col(total_name).alias("_ptotal"))
+        offsets = (offsets.join(start, F.col("o_key") == F.col("_pkey"), "left")
+                   .select(*[F.col(f"o{c}") for c in part],
+                           (F.col("_n_before") + F.when(F.col("_pkey").isNotNull(), 1)
+                            .otherwise(0)).alias("_n_before"),
+                           (F.col("_k_before") + F.coalesce(F.col("_ptotal"), F.lit(0)))
+                           .alias("_k_before")))
     cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"o{c}") for c in part])
     joined = local.join(offsets, cond, "inner")
 
@@ -94,3 +107,13 @@ SELECT seq, false, ageRange, CAST(total - 1 AS BIGINT) FROM o WHERE pos > 1 AND
 UNION ALL
 SELECT seq, true, ageRange, CAST(total AS BIGINT) FROM o WHERE pos > 1 AND c = 1
 """
+
+
+def next_totals(rows: DataFrame, key: str, counted: str, prior: DataFrame | None,
+                total_name: str = "total") -> DataFrame:
+    """Per-key totals after ``rows``: the prior totals plus these rows' counts."""
+    here = rows.groupBy(key).agg(F.count(counted).alias(total_name))
+    if prior is None:
+        return here
+    both = prior.select(key, total_name).unionByName(here)
+    return both.groupBy(key).agg(F.sum(total_name).alias(total_name))

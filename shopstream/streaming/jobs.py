@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.documents import text_fields
 from shopstream.functions.text import delimited_text
 from shopstream.functions.time import report_day, with_processing_time
-from shopstream.operators import ads, orders, visits, windows
+from shopstream.operators import ads, changelog, orders, visits, windows
 from shopstream.plans.logs import read_ingested_records
 from shopstream.schemas import (
     AD_PLAY_FIELDS,
@@ -38,6 +38,7 @@ from shopstream.sources.logs import BAD, FACE_LOG, STATUS, classify_log_lines, l
 from shopstream.sources.tables import stream_table
 from shopstream.streaming.changelog import stream_count_changelog
 from shopstream.streaming.sinks import (
+    BATCH_COL,
     latest_per_key,
     run_available,
     upsert_writer,
@@ -181,30 +182,83 @@ def stream_hourly_unique_visitors(spark: SparkSession, tables_dir: str,
 
 def stream_age_changelog(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         log_folder: str | None = None, print_rows: int = 20) -> DataFrame:
+                         log_folder: str | None = None, print_rows: int = 20,
+                         method: str = "batches") -> DataFrame:
     """Changelog of identified face records per age range, with retractions.
 
-    Records are taken in (modified_at, file_name, line_no) order.  Each
-    micro-batch's changes are written to the output (replay-safe) and the
-    first ``print_rows`` of them printed with their flags, like a console sink.
+    Records are taken in (modified_at, file_name, line_no) order.
+
+    ``method="batches"`` (default) runs the distributed changelog of
+    :mod:`shopstream.operators.changelog` on each micro-batch, continuing
+    from a per-key totals table written after every batch (``_batch=<id>``
+    folders, overwritten when a batch is replayed).  No key is ever gathered
+    into one task, however hot.  ``method="state"`` keeps the totals in
+    Spark's state store through a pandas state function instead, which
+    handles each key's rows of a micro-batch in one task.
+
+    Each batch's changes are written to the output (replay-safe) and the
+    first ``print_rows`` of them printed with their flags.
     """
     dirs = RunDirs(spark, "stream_age_changelog", run_dir)
     lines = _face_lines(spark, tables_dir, log_folder, max_files_per_trigger)
     records = log_records(lines, FACE_LOG, keep=("modified_at", "file_name", "line_no"))
-    changes = stream_count_changelog(
-        records, "ageRange", "id", ["modified_at", "file_name", "line_no"],
-        "modified_at TIMESTAMP, file_name STRING, line_no BIGINT")
+    order = ["modified_at", "file_name", "line_no"]
+    state_path = f"{dirs.root}/totals"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_version(batch, batch_id, dirs.output)
+    def show(batch: DataFrame) -> None:
         if print_rows:
             batch.select("is_insert", "ageRange", "total").show(print_rows, truncate=False)
 
-    run_available(_start(changes, dirs, "age_changelog", "append").foreachBatch(write).start())
+    if method == "state":
+        changes = stream_count_changelog(
+            records, "ageRange", "id", order,
+            "modified_at TIMESTAMP, file_name STRING, line_no BIGINT")
+
+        def write_state(batch: DataFrame, batch_id: int) -> None:
+            write_batch_version(batch, batch_id, dirs.output)
+            show(batch)
+        run_available(_start(changes, dirs, "age_changelog", "append")
+                      .foreachBatch(write_state).start())
+    elif method == "batches":
+        def write_batches(batch: DataFrame, batch_id: int) -> None:
+            # The batch feeds three plans (row windows, bucket offsets and
+            # totals); keep its parsed rows for the batch's duration only.
+            batch = batch.persist()
+            try:
+                prior = _totals_before(spark, state_path, batch_id)
+                changes = changelog.count_changelog(
+                    batch, "ageRange", "id", order,
+                    bucket=[F.col("modified_at"), F.col("file_name")], prior=prior)
+                write_batch_version(changes, batch_id, dirs.output)
+                totals = changelog.next_totals(batch, "ageRange", "id", prior)
+                write_batch_version(totals, batch_id, state_path)
+            finally:
+                batch.unpersist()
+            if print_rows:
+                show(spark.read.parquet(f"{dirs.output}/{BATCH_COL}={batch_id}"))
+        run_available(_start(records, dirs, "age_changelog", "append")
+                      .foreachBatch(write_batches).start())
+    else:
+        raise ValueError("method must be 'batches' or 'state'")
     return (spark.read.parquet(dirs.output)
             .select("file_name", "line_no", "is_insert", "ageRange", "total"))
 
 
+def _totals_before(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
+    """Totals written by the newest batch before ``batch_id``, if any."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(state_path)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+           if st.getPath().getName().startswith(f"{BATCH_COL}=")]
+    earlier = [i for i in ids if i < batch_id]
+    if not earlier:
+        return None
+    return spark.read.parquet(f"{state_path}/{BATCH_COL}={max(earlier)}")
+
+
 # -- order feeds -------------------------------------------------------------
 
 def _order_feeds(spark, tables_dir, mft) -> tuple[DataFrame, DataFrame]:
