@@ -1,0 +1,25 @@
+"""Given rows as a batch or streaming source (small reference inputs)."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows given in order, as a DataFrame with a fixed DDL schema."""
+    return spark.createDataFrame(rows, schema)
+
+
+def literal_stream(spark: SparkSession, rows: list[tuple], schema: str, folder: str,
+                   rows_per_file: int | None = None) -> DataFrame:
+    """The same rows as a finite stream: staged as parquet files in ``folder``
+    (one file per ``rows_per_file`` rows, in order) and read back as a file
+    stream, one file per micro-batch."""
+    step = rows_per_file or max(len(rows), 1)
+    for start in range(0, len(rows), step):
+        chunk = spark.createDataFrame(rows[start:start + step], schema).coalesce(1)
+        chunk.write.parquet(f"{folder}/part-{start:09d}-{uuid.uuid4().hex[:6]}")
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+            .option("recursiveFileLookup", "true").parquet(folder))

@@ -229,3 +229,35 @@ def test_age_bands(spark):
     got = [r.b for r in df.select(ads.age_band(F.col("age")).alias("b")).collect()]
     assert got == ["0-17", "0-17", "18-25", "46-60", "60+", "unknown", "unknown", "unknown",
                    "26-35"]
+
+
+def test_age_report_column_mapping_and_swap(face):
+    from shopstream.operators.reports import age_report_rows
+    counts = visits.visits_and_visitors_by_age(face)
+    usual = {r.age: (r.people_num, r.people_time)
+             for r in age_report_rows(counts, "2019-11-05T03:00:00").collect()}
+    swapped = {r.age: (r.people_num, r.people_time)
+               for r in age_report_rows(counts, "2019-11-05T03:00:00", swap_counts=True).collect()}
+    assert usual["18-25"] == (5, 3) and swapped["18-25"] == (3, 5)
+    row = age_report_rows(counts, "2019-11-05T03:00:00").first()
+    assert row.date == "20191104" and row.add_time == 1572922800000
+
+
+def test_window_id_sum_per_age_and_gender_keys(face):
+    keyed = windows.window_face_id_sum(face, keys=("ageRange", "gender"))
+    got = sorted((r.window_start.minute, r.ageRange, r.gender, r.id) for r in keyed.collect())
+    assert got == [(0, "18-25", " ", 4), (0, "18-25", "F", 3), (0, "18-25", "M", 3),
+                   (5, "26-35", "M", 6), (5, "36-45", None, 7)]
+
+
+def test_literal_stream_replays_rows_in_order(spark, tmp_path):
+    from shopstream.sources.literal import literal_stream
+    # Made-up orders for the test.
+    rows = [(1, "beer", 3), (1, "diaper", 4), (3, "rubber", 2)]
+    stream = literal_stream(spark, rows, "user bigint, product string, amount int",
+                            str(tmp_path / "in"), rows_per_file=1)
+    query = (stream.writeStream.format("memory").queryName("literal_orders")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted(tuple(r) for r in spark.table("literal_orders").collect())
+    assert got == sorted(rows) and len(query.recentProgress) >= 3
