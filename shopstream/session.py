@@ -23,7 +23,7 @@ def build_session(master: str | None = None, app_name: str = "shopstream",
     """Create (or reuse) a session with the settings the jobs rely on.
 
     UTC session time, adaptive query execution with partition coalescing and
-    skew-join splitting, and no web UI.  ``shuffle_partitions`` should be sized
+    skew-join splitting, RocksDB streaming state, and no web UI.  ``shuffle_partitions`` should be sized
     so one shuffle partition stays well under executor memory at the target
     data size (roughly input bytes / 128 MiB for the largest shuffle).
     """
@@ -37,6 +37,12 @@ def build_session(master: str | None = None, app_name: str = "shopstream",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state in RocksDB: off the JVM heap, so window and key
+        # state may outgrow executor memory; changelog checkpoints upload
+        # only each batch's changes.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

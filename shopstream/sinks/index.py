@@ -20,6 +20,7 @@ Two transports are provided:
 from __future__ import annotations
 
 import json
+from json.encoder import encode_basestring
 import os
 import time
 import urllib.request
@@ -35,18 +36,29 @@ from shopstream.session import ship_package
 OVERLOADED = 429
 
 
+def _json_text(value: str | None) -> str:
+    """A JSON string literal (or null), via the C string encoder."""
+    return "null" if value is None else encode_basestring(value)
+
+
 class BulkIndexError(RuntimeError):
     """An index rejected a document for a reason other than overload."""
 
 
 @dataclass
 class Action:
+    """One document to index: ``doc`` is a dict or its JSON text."""
     index: str
-    doc: dict
+    doc: dict | str
     doc_id: str | None = None
     doc_type: str | None = None
     version: int = 0
 
+    def doc_json(self) -> str:
+        if isinstance(self.doc, str):
+            return self.doc
+        return json.dumps(self.doc, ensure_ascii=False)
+
 
 class HttpBulkTransport:
     """POSTs ``_bulk`` requests to the first reachable host."""
@@ -67,7 +79,7 @@ class HttpBulkTransport:
             if a.doc_type is not None:
                 meta["_type"] = a.doc_type
             lines.append(json.dumps({"index": meta}))
-            lines.append(json.dumps(a.doc, ensure_ascii=False))
+            lines.append(a.doc_json())
         body = ("\n".join(lines) + "\n").encode("utf-8")
         last_error: Exception | None = None
         for host in self.hosts:
@@ -121,7 +133,7 @@ class FolderTransport:
         out = []
         touched = set()
         for a in actions:
-            key = a.doc_id if a.doc_id is not None else json.dumps(a.doc, sort_keys=True)
+            key = a.doc_id if a.doc_id is not None else a.doc_json()
             if key in self.fail_ids:
                 out.append((400, "mapper_parsing_exception"))
                 continue
@@ -130,10 +142,9 @@ class FolderTransport:
                 self._seen[key] = seen + 1
                 out.append((OVERLOADED, "es_rejected_execution_exception"))
                 continue
-            record = {"_id": a.doc_id, "_type": a.doc_type, "_version": a.version,
-                      "doc": a.doc}
             f = self._file(a.index)
-            f.write(json.dumps(record, ensure_ascii=False) + "\n")
+            f.write('{"_id":%s,"_type":%s,"_version":%d,"doc":%s}\n' % (
+                _json_text(a.doc_id), _json_text(a.doc_type), a.version, a.doc_json()))
             touched.add(a.index)
             out.append((201, ""))
         for index in touched:
@@ -193,22 +204,6 @@ def deliver(actions: Iterable[Action], transport, flush_size: int = 1,
     return delivered
 
 
-def _actions(records: Iterable[dict], index_col: str | None, index_name: str | None,
-             id_col: str | None, doc_cols: list[str], doc_type: str | None,
-             version: int) -> Iterator[Action]:
-    for d in records:
-        yield Action(index=d[index_col] if index_col else index_name,
-                     doc={c: d[c] for c in doc_cols},
-                     doc_id=None if id_col is None or d[id_col] is None else str(d[id_col]),
-                     doc_type=doc_type, version=version)
-
-
-def _plain_records(pdf) -> list[dict]:
-    """pandas rows as dicts of plain Python values, nulls as None."""
-    frame = pdf.astype(object).where(pdf.notna(), None)
-    return frame.to_dict("records")
-
-
 def index_documents(df: DataFrame, settings: IndexSettings, doc_cols: list[str],
                     index: str | None = None, index_col: str | None = None,
                     id_col: str | None = None, version: int = 0) -> int:
@@ -216,15 +211,21 @@ def index_documents(df: DataFrame, settings: IndexSettings, doc_cols: list[str],
 
     The index is a fixed name or a per-row column (e.g. a dated index).
     ``version`` (e.g. a streaming batch id) orders rewrites of one document
-    id: the index keeps the highest version.  Rows reach Python in Arrow
-    batches (``mapInPandas``); every partition delivers its own rows and
-    reports only its delivered count back to the driver.
+    id: the index keeps the highest version.  Documents are serialised to
+    JSON inside the JVM (``to_json``, nulls written as JSON null); Python
+    receives them in Arrow batches (``mapInPandas``) only to frame bulk
+    requests.  Every partition delivers its own rows and reports just its
+    delivered count back to the driver.
     """
     if (index is None) == (index_col is None):
         raise ValueError("give exactly one of index and index_col")
-    cols = list(dict.fromkeys(doc_cols + [c for c in (index_col, id_col) if c]))
     settings_ = settings
     ship_package(df.sparkSession)
+    framed = df.select(
+        (F.col(index_col) if index_col else F.lit(index)).alias("_index"),
+        (F.col(id_col).cast("string") if id_col else F.lit(None).cast("string")).alias("_id"),
+        F.to_json(F.struct(*[F.col(c) for c in doc_cols]),
+                  {"ignoreNullFields": "false"}).alias("_doc"))
 
     def run(batches):
         import pandas as pd
@@ -235,16 +236,16 @@ def index_documents(df: DataFrame, settings: IndexSettings, doc_cols: list[str],
         delivered = 0
         try:
             for pdf in batches:
-                delivered += deliver(
-                    _actions(_plain_records(pdf), index_col, index, id_col, doc_cols,
-                             settings_.doc_type, version),
-                    transport, settings_.flush_size, settings_.max_retries,
-                    settings_.backoff_seconds)
+                ids = pdf["_id"].where(pdf["_id"].notna(), None)
+                actions = (Action(i, d, doc_id, settings_.doc_type, version)
+                           for i, doc_id, d in zip(pdf["_index"], ids, pdf["_doc"]))
+                delivered += deliver(actions, transport, settings_.flush_size,
+                                     settings_.max_retries, settings_.backoff_seconds)
         finally:
             transport.close()
         yield pd.DataFrame({"delivered": [delivered]})
 
-    counts = df.select(*cols).mapInPandas(run, "delivered BIGINT")
+    counts = framed.mapInPandas(run, "delivered BIGINT")
     return int(counts.agg(F.sum("delivered")).first()[0] or 0)
 
 
