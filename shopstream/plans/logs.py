@@ -217,5 +217,19 @@ def unique_visitors_sql(spark: SparkSession, tables_dir: str, view: str = "face"
     records.createOrReplaceTempView(view)
     result = spark.sql(UNIQUE_VISITORS_QUERY.format(view=view))
     if show:
-        result.show(1000, truncate=False)
+        print_rows(result)
     return result
+
+
+def print_rows(df: DataFrame) -> int:
+    """Print every row of a result, one line each, and return the count.
+
+    Rows reach the driver one partition at a time (``toLocalIterator``), so
+    printing a long result never holds all of it in driver memory.
+    """
+    print(" | ".join(df.columns))
+    count = 0
+    for row in df.toLocalIterator():
+        print(" | ".join("null" if v is None else str(v) for v in row))
+        count += 1
+    return count

@@ -111,3 +111,11 @@ def test_index_documents_from_spark_replay_overwrites(spark, sf001, scratch):
     held = read_folder_index(spark, scratch, "orders", "data STRING")
     assert held.count() == docs.select("doc_id").distinct().count()
     assert sorted(map(tuple, held.collect())) == sorted(map(tuple, docs.distinct().collect()))
+
+
+def test_sql_job_prints_every_row(spark, sf001, capsys):
+    result = logs.unique_visitors_sql(spark, sf001, show=False)
+    printed = logs.print_rows(result)
+    out = capsys.readouterr().out.splitlines()
+    assert printed == result.count() == len(out) - 1
+    assert out[0] == "ageRange | total"
