@@ -1,7 +1,9 @@
 """Advertisement engagement totals.
 
 Sums skip nulls (SQL semantics) and are null when every value is null;
-integer measures are summed as BIGINT so totals cannot wrap.  Fields that are
+integer measures are summed as BIGINT so totals cannot wrap, and double
+measures are summed exactly (as decimals) so totals do not depend on the
+order rows are added in.  Fields that are
 not aggregated are carried from one chosen row of the group -- the smallest
 ``seq`` (arrival order), or any ordering column the caller names -- taking all
 of them from the same row through one struct.
@@ -18,9 +20,24 @@ from shopstream.schemas import AD_FIELDS, AD_MEASURES, AD_TOTAL_KEYS
 AD_CARRIED = [n for n, _ in AD_FIELDS if n not in AD_MEASURES + AD_TOTAL_KEYS]
 
 
+# Exact type for double measures while summing: reported in seconds and
+# halves, they are exact in 10 decimal places.
+EXACT_SUM_TYPE = "decimal(28,10)"
+
+
+def exact_double_sum(col: str) -> Column:
+    """Sum a DOUBLE column exactly and round once back to DOUBLE.
+
+    A plain double sum depends on the order rows are added in, so the same
+    total could print as ``237.87`` or ``237.87000000000003`` depending on
+    partitioning; the exact decimal sum does not.
+    """
+    return F.sum(F.col(col).cast(EXACT_SUM_TYPE)).cast("double")
+
+
 def _measure_sums() -> list[Column]:
-    return [F.sum("duration").alias("duration"),
-            F.sum("exposuresNumber").alias("exposuresNumber"),
+    return [exact_double_sum("duration").alias("duration"),
+            exact_double_sum("exposuresNumber").alias("exposuresNumber"),
             F.sum(F.col("touchNumber").cast("bigint")).alias("touchNumber"),
             F.sum(F.col("watchNumber").cast("bigint")).alias("watchNumber")]
 
