@@ -68,11 +68,3 @@ def face_window_documents(sums: DataFrame, prefix: str,
     index = F.lit(prefix + report_day(as_of, 0, day_pattern))
     return sums.select(index.alias("index"), "window_start", "window_end",
                        *text_fields({"ageRange": "ageRange", "gender": "gender", "id": "id"}))
-
-
-def sliding_sum_documents(sums: DataFrame, prefix: str,
-                          as_of: dt.datetime | str | None,
-                          day_pattern: str = "yyyyMMdd") -> DataFrame:
-    index = F.lit(prefix + report_day(as_of, 0, day_pattern))
-    return sums.select(index.alias("index"), "window_start", "window_end",
-                       *text_fields({"key": "key", "value": "value"}))

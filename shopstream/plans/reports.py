@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.functions.time import report_day
 from shopstream.operators import reports, visits
 from shopstream.session import new_run_dir
 from shopstream.sinks.tables import read_partitioned, replace_partitions, write_table
@@ -66,12 +65,3 @@ def people_report_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_rerun_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.report_rerun_duplicates(read_table(spark, tables_dir, "age_report"),
                                            read_table(spark, tables_dir, "people_report"))
-
-
-def merged_report(existing: DataFrame, new_rows: DataFrame, day_col: str, day: str) -> DataFrame:
-    """The merge result as a plan, without writing (see ``reports.replace_day``)."""
-    return reports.replace_day(existing, new_rows, day_col, day)
-
-
-def age_report_day(as_of: dt.datetime | str | None) -> str:
-    return report_day(as_of, 1)

@@ -7,8 +7,6 @@ on that order.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 # Face sighting fields in record order: (name, Spark SQL type).
 FACE_FIELDS: list[tuple[str, str]] = [
     ("ageRange", "string"),
@@ -51,21 +49,6 @@ AD_MEASURES = ["duration", "exposuresNumber", "touchNumber", "watchNumber"]
 # Advertisement grouping key of the engagement totals.
 AD_TOTAL_KEYS = ["deviceNumber", "advertisementName", "sex"]
 
-_SPARK_TYPES = {
-    "string": T.StringType(),
-    "bigint": T.LongType(),
-    "int": T.IntegerType(),
-    "double": T.DoubleType(),
-    "timestamp": T.TimestampType(),
-    "boolean": T.BooleanType(),
-}
-
-
-def struct_of(fields: list[tuple[str, str]]) -> T.StructType:
-    """A nullable StructType for ``(name, type)`` pairs."""
-    return T.StructType([T.StructField(n, _SPARK_TYPES[t], True) for n, t in fields])
-
-
 def ddl_of(fields: list[tuple[str, str]]) -> str:
     """The DDL string for ``(name, type)`` pairs, e.g. for stream schemas."""
     return ", ".join(f"`{n}` {t.upper()}" for n, t in fields)

@@ -104,7 +104,8 @@ def test_order_union_golden(spark):
     t = BASE
     a = [(1, "A", t, 1, "beer", 3), (2, "A", t, 1, "diaper", 4), (3, "A", t, 3, "rubber", 2)]
     b = [(4, "B", t, 2, "pen", 3), (5, "B", t, 2, "rubber", 3), (6, "B", t, 4, "beer", 1)]
-    df = spark.createDataFrame(a + b, ORDER_DDL)
+    from shopstream.sources.literal import literal_rows
+    df = literal_rows(spark, a + b, ORDER_DDL)
     got = sorted((r.user, r.product, r.amount) for r in orders.order_union(df).collect())
     assert got == [(1, "beer", 3), (1, "diaper", 4), (4, "beer", 1)]
     keep_a, keep_b = orders.large_a_small_b()

@@ -164,3 +164,16 @@ def test_large_file_split_across_tasks_keeps_line_numbers(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(got) == 30000
     assert all(got[i + 1] == ('{"id":%d}\r' % i if i % 7 else "") for i in range(30000))
+
+
+def test_ingest_table_holds_records_and_quarantine(spark, sf001, scratch):
+    from shopstream.plans.logs import ingest_log_lines, read_ingested_records, read_quarantine
+    lines = read_table(spark, sf001, "ad_log_lines")
+    path = scratch + "/ads"
+    ingest_log_lines(lines, AD_LOG, path)
+    classified = classify_log_lines(lines, AD_LOG)
+    assert read_ingested_records(spark, path, AD_LOG).count() == \
+        classified.where(F.col(STATUS) == "record").count()
+    quarantined = sorted(map(tuple, read_quarantine(spark, path, AD_LOG).collect()))
+    from shopstream.sources.logs import log_rejects
+    assert quarantined == sorted(map(tuple, log_rejects(lines, AD_LOG).collect()))
