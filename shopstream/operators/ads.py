@@ -200,3 +200,35 @@ SELECT deviceNumber, dateTime, count(*) AS plays, min(playTime) AS first_play,
        max(playTime) AS last_play, CAST(max(gap) AS BIGINT) AS longest_gap_seconds
 FROM g GROUP BY deviceNumber, dateTime
 """
+
+
+def ad_play_completion(ads: DataFrame) -> DataFrame:
+    """How much of each advertisement's spot viewers watched.
+
+    Plays with both ``duration`` (seconds watched) and ``playDuration``
+    (seconds of the spot, positive) count; copies (same ``seq``) count once.
+    Per advertisement: plays, watched and spot seconds, their ratio, and the
+    plays watched to the end (duration at least the spot's length).
+    """
+    rows = (ads.select("seq", "advertisementName", "duration", "playDuration")
+            .where(F.col("duration").isNotNull() & (F.col("playDuration") > 0))
+            .dropDuplicates(["seq"]))
+    out = rows.groupBy("advertisementName").agg(
+        F.count(F.lit(1)).alias("plays"),
+        exact_double_sum("duration").alias("watched_seconds"),
+        F.sum(F.col("playDuration").cast("bigint")).alias("spot_seconds"),
+        F.count_if(F.col("duration") >= F.col("playDuration")).alias("full_views"))
+    return out.select("advertisementName", "plays", "watched_seconds", "spot_seconds",
+                      (F.col("watched_seconds") / F.col("spot_seconds")).alias("completion"),
+                      "full_views")
+
+
+AD_PLAY_COMPLETION_SQL = """
+WITH r AS (SELECT DISTINCT seq, advertisementName, duration, playDuration FROM ad_plays
+           WHERE duration IS NOT NULL AND playDuration > 0)
+SELECT advertisementName, count(*) AS plays, sum(duration) AS watched_seconds,
+       CAST(sum(playDuration) AS BIGINT) AS spot_seconds,
+       sum(duration) / sum(playDuration) AS completion,
+       count(*) FILTER (WHERE duration >= playDuration) AS full_views
+FROM r GROUP BY advertisementName
+"""

@@ -270,3 +270,23 @@ SELECT day, ageRange, count(*) AS visitors,
        count(*) FILTER (WHERE day > first_day) AS returning_visitors
 FROM seen JOIN first USING (visitorId) GROUP BY day, ageRange
 """
+
+
+def visitor_dwell_by_age(face: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long known visitors stay: first to last sighting within a UTC day.
+
+    For each (day, age range, visitor) the dwell is the time from the first
+    to the last ``enterTime`` that day, in minutes.  Per (day, age range):
+    ``visitors``, the mean dwell and the median and 90th-percentile dwell.
+    Percentiles come from Spark's approximate percentile sketch (relative
+    rank error 1/``accuracy``), so no group's values are ever held whole.
+    """
+    day = utc_day_of_millis("enterTime").alias("day")
+    per_visit = (face.where(F.col("enterTime").isNotNull() & F.col("visitorId").isNotNull())
+                 .groupBy(day, "ageRange", "visitorId")
+                 .agg(((F.max("enterTime") - F.min("enterTime")) / 60_000.0).alias("dwell")))
+    return per_visit.groupBy("day", "ageRange").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.avg("dwell").alias("mean_dwell_minutes"),
+        F.percentile_approx("dwell", 0.5, accuracy).alias("median_dwell_minutes"),
+        F.percentile_approx("dwell", 0.9, accuracy).alias("p90_dwell_minutes"))

@@ -32,3 +32,7 @@ def ad_engagement_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def screen_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.screen_idle_gaps(read_table(spark, tables_dir, ADS))
+
+
+def ad_play_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.ad_play_completion(read_table(spark, tables_dir, ADS))

@@ -124,3 +124,7 @@ def age_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def returning_visitors_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.returning_visitors_by_day(_face(spark, tables_dir))
+
+
+def visitor_dwell_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.visitor_dwell_by_age(_face(spark, tables_dir))

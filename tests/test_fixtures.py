@@ -1,6 +1,7 @@
 """Hand-made golden cases for every operator family, plus the laws between them."""
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -262,3 +263,28 @@ def test_literal_stream_replays_rows_in_order(spark, tmp_path):
     query.awaitTermination()
     got = sorted(tuple(r) for r in spark.table("literal_orders").collect())
     assert got == sorted(rows) and len(query.recentProgress) >= 3
+
+
+def test_visitor_dwell_against_exact_values(spark, sf001):
+    import duckdb
+    from tests.compare import duck
+    from shopstream.sources.tables import read_table
+    got = {(r.day, r.ageRange): r for r in
+           visits.visitor_dwell_by_age(read_table(spark, sf001, "face_sightings")).collect()}
+    con = duck(sf001)
+    rows = con.execute("""
+        WITH v AS (SELECT CAST(make_timestamp(enterTime * 1000) AS DATE) AS day, ageRange,
+                          visitorId, (max(enterTime) - min(enterTime)) / 60000.0 AS dwell
+                   FROM face_sightings WHERE enterTime IS NOT NULL AND visitorId IS NOT NULL
+                   GROUP BY 1, 2, 3)
+        SELECT day, ageRange, count(*), avg(dwell), list(dwell ORDER BY dwell)
+        FROM v GROUP BY 1, 2""").fetchall()
+    assert len(rows) == len(got)
+    for day, age, n, mean, values in rows:
+        r = got[(day, age)]
+        assert r.visitors == n and abs(r.mean_dwell_minutes - mean) < 1e-9
+        for q, value in ((0.5, r.median_dwell_minutes), (0.9, r.p90_dwell_minutes)):
+            # The sketch returns a member of the group whose rank is within
+            # 1/accuracy of the wanted rank; at these sizes, the exact one.
+            rank = max(0, math.ceil(q * n) - 1)
+            assert value == values[rank]
