@@ -1,4 +1,4 @@
-"""Given rows as a batch or streaming source (small reference inputs)."""
+"""Given rows as a batch or streaming source (small fixed inputs)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL as multisets."""
+"""Helpers to compare Spark results with DuckDB SQL of the expected result, as multisets."""
 
 from __future__ import annotations
 
