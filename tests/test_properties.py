@@ -1,6 +1,7 @@
 """Property tests: distributed operators equal plain sequential replays."""
 
 import datetime as dt
+import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -53,3 +54,85 @@ def test_sliding_sum_is_five_times_input_and_partition_free(spark, ms, parts):
     assert sum(r.value for r in sums.collect()) == 5 * sum(d[4] for d in data)
     again = windows.sliding_key_sum(df.repartition(parts))
     assert sorted(map(tuple, sums.collect())) == sorted(map(tuple, again.collect()))
+
+
+# Made-up log lines for the test: objects over the face fields with values
+# of every JSON kind, key-case variants, unknown keys, padding and breakage.
+_FACE_KEYS = ["ageRange", "enterTime", "dateTime", "gender", "id", "visitorId"]
+_INT_VALUES = st.one_of(st.none(), st.booleans(), st.integers(-2 ** 70, 2 ** 70),
+                        st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False),
+                        st.from_regex(r"-?[0-9]{1,22}", fullmatch=True),
+                        st.sampled_from(["n/a", "", " 12", "1.5", "+3"]))
+_TEXT_VALUES = st.one_of(st.none(), st.integers(-10 ** 6, 10 ** 6), st.booleans(),
+                         st.text(max_size=8))
+
+
+@st.composite
+def _face_line(draw):
+    obj = {}
+    for key in draw(st.lists(st.sampled_from(_FACE_KEYS + ["ID", "camera", "AGERANGE"]),
+                             max_size=8)):
+        is_int = key in ("enterTime", "id", "visitorId", "ID")
+        obj[key] = draw(_INT_VALUES if is_int else _TEXT_VALUES)
+    text = json.dumps(obj, ensure_ascii=draw(st.booleans()),
+                      separators=draw(st.sampled_from([(",", ":"), (", ", ": ")])))
+    kind = draw(st.sampled_from(["plain", "padded", "cut", "array", "null", "blank"]))
+    if kind == "padded":
+        text = draw(st.sampled_from([" ", "\t", ""])) + text + draw(st.sampled_from(["\r", " ", ""]))
+    elif kind == "cut" and len(text) > 2:
+        text = text[:draw(st.integers(1, len(text) - 1))]
+    elif kind == "array":
+        text = "[" + text + "]"
+    elif kind == "null":
+        text = "null"
+    elif kind == "blank":
+        text = draw(st.sampled_from(["", "  ", "\t\r"]))
+    return text
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines=st.lists(_face_line(), min_size=1, max_size=60))
+def test_log_parser_agrees_with_plain_reading(spark, lines):
+    from shopstream.sources.logs import FACE_LOG, STATUS, classify_log_lines
+    from tests.test_logs import brute_force
+    df = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no bigint, line string")
+    for row in classify_log_lines(df, FACE_LOG).orderBy("line_no").collect():
+        status, rec = brute_force(row["line"], FACE_LOG.fields)
+        assert row[STATUS] == status, row["line"]
+        if rec is not None:
+            assert {n: row[n] for n in FACE_LOG.field_names} == rec, row["line"]
+
+
+_AD_INT_VALUES = st.one_of(st.none(), st.integers(-2 ** 33, 2 ** 33),
+                           st.from_regex(r"[0-9]{1,11}", fullmatch=True),
+                           st.sampled_from(["n/a", "-1", "1.0"]))
+_AD_DOUBLE_VALUES = st.one_of(st.none(), st.integers(-10 ** 9, 10 ** 9),
+                              st.floats(-1e9, 1e9, allow_nan=False, allow_infinity=False),
+                              st.from_regex(r"-?[0-9]{1,5}(\.[0-9]{0,4})?([eE][-+]?[0-9])?",
+                                            fullmatch=True),
+                              st.sampled_from(["abc", " 1", ".5", "1.", "NaN", "+2"]))
+
+
+@st.composite
+def _ad_line(draw):
+    from shopstream.schemas import AD_FIELDS
+    obj = {}
+    for name, kind in draw(st.lists(st.sampled_from(AD_FIELDS), max_size=10)):
+        strategy = {"int": _AD_INT_VALUES, "double": _AD_DOUBLE_VALUES}.get(kind, _TEXT_VALUES)
+        obj[name] = draw(strategy)
+    return json.dumps(obj)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines=st.lists(_ad_line(), min_size=1, max_size=60))
+def test_ad_parser_agrees_with_plain_reading(spark, lines):
+    from shopstream.sources.logs import AD_LOG, STATUS, classify_log_lines
+    from tests.test_logs import brute_force
+    df = spark.createDataFrame([("a", i + 1, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no bigint, line string")
+    for row in classify_log_lines(df, AD_LOG).collect():
+        status, rec = brute_force(row["line"], AD_LOG.fields)
+        assert row[STATUS] == status, row["line"]
+        if rec is not None:
+            assert {n: row[n] for n in AD_LOG.field_names} == rec, row["line"]
