@@ -290,3 +290,40 @@ def visitor_dwell_by_age(face: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.avg("dwell").alias("mean_dwell_minutes"),
         F.percentile_approx("dwell", 0.5, accuracy).alias("median_dwell_minutes"),
         F.percentile_approx("dwell", 0.9, accuracy).alias("p90_dwell_minutes"))
+
+
+def visitor_flow_by_hour(face: DataFrame) -> DataFrame:
+    """Known visitors arriving and leaving per UTC hour and age range.
+
+    A visitor *arrives* in the hour of their first sighting of a UTC day and
+    *leaves* in the hour of their last one (the same hour for a single
+    sighting).  Sightings are first reduced to one row per (day, age range,
+    visitor), so a badge seen all day costs one row per day and age range.
+    """
+    day = utc_day_of_millis("enterTime").alias("day")
+    stays = (face.where(F.col("enterTime").isNotNull() & F.col("visitorId").isNotNull())
+             .groupBy(day, "ageRange", "visitorId")
+             .agg(F.min("enterTime").alias("first"), F.max("enterTime").alias("last")))
+    moves = stays.select(
+        "ageRange",
+        F.explode(F.array(
+            F.struct(utc_hour_start_of_millis("first").alias("hour_start"),
+                     F.lit(1).alias("arrive"), F.lit(0).alias("leave")),
+            F.struct(utc_hour_start_of_millis("last").alias("hour_start"),
+                     F.lit(0).alias("arrive"), F.lit(1).alias("leave")))).alias("m"))
+    return (moves.groupBy(F.col("m.hour_start").alias("hour_start"), "ageRange")
+            .agg(F.sum(F.col("m.arrive").cast("bigint")).alias("arrivals"),
+                 F.sum(F.col("m.leave").cast("bigint")).alias("departures")))
+
+
+VISITOR_FLOW_BY_HOUR_SQL = """
+WITH s AS (
+  SELECT CAST(make_timestamp(enterTime * 1000) AS DATE) AS day, ageRange, visitorId,
+         min(enterTime) AS f, max(enterTime) AS l
+  FROM face_sightings WHERE enterTime IS NOT NULL AND visitorId IS NOT NULL GROUP BY 1, 2, 3),
+m AS (SELECT make_timestamp((f - f % 3600000) * 1000) AS hour_start, ageRange, 1 AS a, 0 AS d FROM s
+      UNION ALL
+      SELECT make_timestamp((l - l % 3600000) * 1000), ageRange, 0, 1 FROM s)
+SELECT hour_start, ageRange, CAST(sum(a) AS BIGINT) AS arrivals, CAST(sum(d) AS BIGINT) AS departures
+FROM m GROUP BY 1, 2
+"""
