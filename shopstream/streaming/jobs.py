@@ -63,7 +63,9 @@ def _face_lines(spark, tables_dir, log_folder, mft) -> DataFrame:
 
 
 def _start(df: DataFrame, dirs: RunDirs, name: str, mode: str = "update"):
-    return (df.writeStream.queryName(name).outputMode(mode)
+    # The run folder's name keeps concurrent runs of one job apart.
+    run_name = f"{name}_{dirs.root.rstrip('/').rsplit('/', 1)[-1]}".replace("-", "_")
+    return (df.writeStream.queryName(run_name).outputMode(mode)
             .option("checkpointLocation", dirs.checkpoint)
             .trigger(availableNow=True))
 
