@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import reports, visits
 from shopstream.session import new_run_dir
-from shopstream.sinks.tables import read_partitioned, replace_partitions, write_table
+from shopstream.sinks.tables import append_load, newest_loads, read_latest_loads
 from shopstream.sources.tables import read_table
 
 FACE = "face_sightings"
@@ -28,23 +28,25 @@ def visitor_report_rows(spark: SparkSession, tables_dir: str,
 
 def _load_day(spark: SparkSession, existing: DataFrame, new_rows: DataFrame, day_col: str,
               table_path: str | None, label: str) -> DataFrame:
-    """Merge ``new_rows`` into a day-partitioned copy of ``existing``.
+    """Load ``new_rows`` as the newest load of their day into a report table.
 
-    The target table is partitioned by day, so loading a day is a dynamic
-    partition overwrite: only that day's files are replaced, atomically at
-    job commit, and a rerun replaces them again instead of adding copies.
+    The report table keeps one folder per day and one sub-folder per load;
+    a load of a day replaces the day for readers in one rename, and a rerun
+    simply adds a newer load.  Without ``table_path`` the table is started
+    from ``existing`` (as its first load) in a fresh folder.
     """
     path = table_path or new_run_dir(spark, label)
-    write_table(existing, path, partition_by=[day_col])
-    replace_partitions(new_rows.select(*existing.columns), path, day_col)
-    return read_partitioned(spark, path, existing.columns)
+    if not newest_loads(spark, path, day_col):
+        append_load(spark, existing, path, day_col)
+    append_load(spark, new_rows.select(*existing.columns), path, day_col)
+    return read_latest_loads(spark, path, day_col, existing.schema)
 
 
 def age_report_upsert(spark: SparkSession, tables_dir: str,
                       as_of: dt.datetime | str | None = None,
                       table_path: str | None = None) -> DataFrame:
     """The age report table after loading as_of's report (day before as_of)."""
-    existing = read_table(spark, tables_dir, "age_report")
+    existing = read_table(spark, tables_dir, "age_report").to(reports.AGE_REPORT_SCHEMA)
     new_rows = age_report_rows(spark, tables_dir, as_of)
     return _load_day(spark, existing, new_rows, "date", table_path, "age_report")
 
@@ -53,7 +55,7 @@ def visitor_report_upsert(spark: SparkSession, tables_dir: str,
                           as_of: dt.datetime | str | None = None,
                           table_path: str | None = None) -> DataFrame:
     """The visitor report table after loading as_of's report."""
-    existing = read_table(spark, tables_dir, "people_report")
+    existing = read_table(spark, tables_dir, "people_report").to(reports.PEOPLE_REPORT_SCHEMA)
     new_rows = visitor_report_rows(spark, tables_dir, as_of)
     return _load_day(spark, existing, new_rows, "year_month_day", table_path, "people_report")
 

@@ -1,8 +1,23 @@
-"""Parquet table writes: new tables, and atomic replacement of one day."""
+"""Parquet tables: new tables, published folders and versioned day loads.
+
+Nothing here overwrites or deletes data a table already holds.  A new
+version of some rows is written to a staging folder first and then moved
+into place with one rename, so readers see either the old or the new
+version and never half of one (directory renames are atomic on HDFS and
+local file systems).
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOAD_COL = "load_id"
+STAGING = "_staging"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -13,17 +28,92 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite).
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
 
-    Other partitions are untouched.  The new files are staged and only moved
-    into place when the job commits, so readers see either the old or the
-    new day, never a half-written one.
+def publish_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
+    """Write ``df`` to the folder ``path`` unless a complete copy is there.
+
+    The rows go to a staging folder beside ``path`` and are renamed into
+    place; if ``path`` already exists (an earlier attempt of the same,
+    deterministic write got there first) the staging copy made here is
+    dropped and the existing folder is kept.  Returns whether this call
+    published.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/{STAGING}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(staging)
+    fs, target = _fs(spark, path)
+    _, staged = _fs(spark, staging)
+    if not fs.exists(target) and fs.rename(staged, target):
+        return True
+    fs.delete(staged, True)
+    return False
+
+
+def new_load_id() -> str:
+    """A load id that sorts as text in the order loads were made."""
+    return f"L{time.time_ns():020d}"
+
 
+def append_load(spark: SparkSession, df: DataFrame, path: str, day_col: str,
+                load_id: str | None = None) -> str:
+    """Add ``df`` as a new load of the days it holds.
 
-def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a partitioned table back with its original column order."""
-    return spark.read.parquet(path).select(*columns)
+    Rows land in ``<path>/<day_col>=<day>/load_id=<id>/``; each day's
+    folder is moved into place with one rename, so a day switches from its
+    previous load to this one atomically.  Earlier loads stay (a record of
+    reruns); :func:`read_latest_loads` reads only the newest per day.
+    """
+    load_id = load_id or new_load_id()
+    staging = f"{path}/{STAGING}/{load_id}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").partitionBy(day_col).parquet(staging)
+    fs, staged_root = _fs(spark, staging)
+    for status in fs.listStatus(staged_root):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith(f"{day_col}="):
+            continue
+        _, day_dir = _fs(spark, f"{path}/{name}")
+        fs.mkdirs(day_dir)
+        _, target = _fs(spark, f"{path}/{name}/{LOAD_COL}={load_id}")
+        if not fs.rename(status.getPath(), target):
+            raise OSError(f"could not publish {name} of load {load_id}")
+    fs.delete(staged_root, True)
+    return load_id
+
+
+def newest_loads(spark: SparkSession, path: str, day_col: str) -> dict[str, str]:
+    """Newest load id per day, from the folder listing (no data is read)."""
+    fs, root = _fs(spark, path)
+    newest: dict[str, str] = {}
+    if not fs.exists(root):
+        return newest
+    for day_status in fs.listStatus(root):
+        day_name = day_status.getPath().getName()
+        if not day_status.isDirectory() or not day_name.startswith(f"{day_col}="):
+            continue
+        loads = [s.getPath().getName().split("=", 1)[1] for s in fs.listStatus(day_status.getPath())
+                 if s.getPath().getName().startswith(f"{LOAD_COL}=")]
+        if loads:
+            newest[day_name.split("=", 1)[1]] = max(loads)
+    return newest
+
+
+def read_latest_loads(spark: SparkSession, path: str, day_col: str,
+                      schema: T.StructType) -> DataFrame:
+    """The table as of its newest load of every day, with ``schema``'s types.
+
+    Only the newest load folders are scanned: the choice becomes a filter on
+    the partition columns, which Spark applies while listing files.  The
+    explicit schema keeps day values as text (partition discovery alone
+    would read ``20260302`` as a number).
+    """
+    newest = newest_loads(spark, path, day_col)
+    full = T.StructType(list(schema.fields) + [T.StructField(LOAD_COL, T.StringType())])
+    rows = spark.read.schema(full).option("basePath", path).parquet(path)
+    keys = [f"{day}/{load}" for day, load in newest.items()]
+    chosen = F.concat_ws("/", F.col(day_col), F.col(LOAD_COL)).isin(keys)
+    return rows.where(chosen).select(*[f.name for f in schema.fields])

@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.sinks.tables import publish_once
+
 BATCH_COL = "_batch"
 
 
-def write_batch_version(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's changed rows as version ``batch_id``.
+def write_batch_version(batch: DataFrame, batch_id: int, path: str) -> bool:
+    """Publish one micro-batch's rows as the folder ``<path>/_batch=<id>``.
 
-    The batch's folder is overwritten, so replaying a batch after a failure
-    writes the same rows again instead of adding copies.
+    The rows are staged and renamed into place, so the folder is either
+    absent or complete.  A replayed batch (after a failure or restart)
+    recomputes the same rows; finding the folder already there it keeps it,
+    so nothing is written twice and nothing is overwritten.
     """
-    (batch.withColumn(BATCH_COL, F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COL).parquet(path))
+    return publish_once(batch.sparkSession, batch, f"{path}/{BATCH_COL}={batch_id}")
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str],
