@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 LOAD_COL = "load_id"
 STAGING = "_staging"
+# Folder name Spark gives the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -115,5 +117,6 @@ def read_latest_loads(spark: SparkSession, path: str, day_col: str,
     full = T.StructType(list(schema.fields) + [T.StructField(LOAD_COL, T.StringType())])
     rows = spark.read.schema(full).option("basePath", path).parquet(path)
     keys = [f"{day}/{load}" for day, load in newest.items()]
-    chosen = F.concat_ws("/", F.col(day_col), F.col(LOAD_COL)).isin(keys)
+    day = F.coalesce(F.col(day_col), F.lit(NULL_PARTITION))
+    chosen = F.concat_ws("/", day, F.col(LOAD_COL)).isin(keys)
     return rows.where(chosen).select(*[f.name for f in schema.fields])

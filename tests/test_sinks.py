@@ -127,3 +127,17 @@ def test_sql_job_prints_every_row(spark, sf001, capsys):
     out = capsys.readouterr().out.splitlines()
     assert printed == result.count() == len(out) - 1
     assert out[0] == "ageRange | total"
+
+
+def test_versioned_loads_keep_null_days_and_newest_load(spark, scratch):
+    from pyspark.sql import types as T
+
+    from shopstream.sinks.tables import append_load, read_latest_loads
+    schema = T.StructType([T.StructField("day", T.StringType()),
+                           T.StructField("n", T.LongType())])
+    path = os.path.join(scratch, "t")
+    append_load(spark, spark.createDataFrame([("20260301", 1), (None, 2), ("20260302", 3)],
+                                             schema), path, "day")
+    append_load(spark, spark.createDataFrame([("20260302", 30)], schema), path, "day")
+    got = sorted(map(tuple, read_latest_loads(spark, path, "day", schema).collect()), key=str)
+    assert got == sorted([("20260301", 1), (None, 2), ("20260302", 30)], key=str)
