@@ -104,6 +104,7 @@ def test_hand_made_ad_lines(spark):
 
 
 def test_fail_mode_raises_on_bad_line(spark):
+    # Made-up log lines for the test.
     from shopstream.sources.logs import log_records
     df = spark.createDataFrame([("f", 1, '{"id":1}'), ("f", 2, "{bad")],
                                "file_name string, line_no bigint, line string")
@@ -115,6 +116,7 @@ def test_fail_mode_raises_on_bad_line(spark):
 def test_read_log_folder_numbers_lines(spark, scratch):
     from shopstream.sources.logs import read_log_folder
     import os
+    # Made-up log files for the test.
     os.makedirs(os.path.join(scratch, "face", "d1"))
     with open(os.path.join(scratch, "face", "d1", "a.json"), "w") as f:
         f.write('{"id":1}\r\n\r\n{"id":2}\r\n')
@@ -150,6 +152,7 @@ def test_ingest_and_rejects_partition_every_line(spark, sf001):
 def test_large_file_split_across_tasks_keeps_line_numbers(spark, scratch):
     from shopstream.sources.logs import read_log_folder
     import os
+    # A made-up large log file for the test.
     os.makedirs(os.path.join(scratch, "big"))
     with open(os.path.join(scratch, "big", "a.json"), "w", newline="") as f:
         for i in range(30000):

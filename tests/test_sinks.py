@@ -90,6 +90,7 @@ def test_visitor_upsert_keeps_text_days_and_other_rows(spark, sf001, scratch):
 
 
 def test_delivery_resends_overloaded_documents(tmp_path):
+    # Made-up documents for the test.
     transport = FolderTransport(str(tmp_path), overload_first={"a": 2, "c": 1})
     actions = [Action("idx", {"v": i}, doc_id=k) for i, k in enumerate("abcd")]
     assert deliver(actions, transport, flush_size=2, max_retries=3, backoff_seconds=0) == 4
@@ -133,6 +134,7 @@ def test_versioned_loads_keep_null_days_and_newest_load(spark, scratch):
     from pyspark.sql import types as T
 
     from shopstream.sinks.tables import append_load, read_latest_loads
+    # Made-up report rows for the test.
     schema = T.StructType([T.StructField("day", T.StringType()),
                            T.StructField("n", T.LongType())])
     path = os.path.join(scratch, "t")
