@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of tables.
 
     python -m shopstream JOB --tables DIR [--out DIR] [--as-of TIME]
+                         [--run-dir DIR] [--log-folder DIR]
                          [--master local[8]] [--show N]
 
 The result is written as parquet to ``--out`` (a new folder), or its first
@@ -37,6 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result here as parquet (new folder)")
     parser.add_argument("--as-of", help="report time for dated jobs, ISO format, UTC")
+    parser.add_argument("--run-dir", help="streaming jobs: checkpoint and output folder; "
+                                          "run again with the same folder to resume")
+    parser.add_argument("--log-folder", help="log jobs: read landed raw log files here")
     parser.add_argument("--master", default=None)
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
@@ -51,8 +55,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     fn = jobs[args.job]
     kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(fn).parameters:
-        kwargs["as_of"] = args.as_of
+    params = inspect.signature(fn).parameters
+    for option, name in ((args.as_of, "as_of"), (args.run_dir, "run_dir"),
+                         (args.log_folder, "log_folder")):
+        if option and name in params:
+            kwargs[name] = option
     result = fn(spark, args.tables, **kwargs)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
