@@ -114,7 +114,8 @@ FROM face_sightings WHERE enterTime IS NOT NULL GROUP BY 1, 2, 3
 def _duration_micros(text: str) -> int:
     number, unit = text.split()
     scale = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
-             "minute": 60_000_000, "hour": 3_600_000_000}[unit.rstrip("s")]
+             "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000,
+             "week": 604_800_000_000}[unit.lower().rstrip("s")]
     return int(float(number) * scale)
 
 
