@@ -232,3 +232,38 @@ SELECT advertisementName, count(*) AS plays, sum(duration) AS watched_seconds,
        count(*) FILTER (WHERE duration >= playDuration) AS full_views
 FROM r GROUP BY advertisementName
 """
+
+
+def device_health_by_day(ads: DataFrame) -> DataFrame:
+    """Per screen and play day, plays that report nothing useful.
+
+    ``plays`` counts plays (copies sharing a ``seq`` once);
+    ``no_measures`` those whose four engagement measures are all null;
+    ``bad_play_time`` those without an ``HH:mm:ss`` play time;
+    ``unknown_viewer`` those whose viewer age is null or not a whole number.
+    A screen whose counts climb is likely failing.
+    """
+    rows = (ads.select("seq", "deviceNumber", "dateTime", "playTime", "age", *AD_MEASURES)
+            .dropDuplicates(["seq"]))
+    no_measures = F.coalesce(*[F.col(m).cast("double") for m in AD_MEASURES]).isNull()
+    good_time = F.coalesce(F.col("playTime").rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"), F.lit(False))
+    known_age = F.coalesce(F.col("age").rlike(r"^[0-9]+$"), F.lit(False))
+    return rows.groupBy("deviceNumber", "dateTime").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if(no_measures).alias("no_measures"),
+        F.count_if(~good_time).alias("bad_play_time"),
+        F.count_if(~known_age).alias("unknown_viewer"))
+
+
+DEVICE_HEALTH_BY_DAY_SQL = """
+WITH r AS (SELECT DISTINCT seq, deviceNumber, dateTime, playTime, age, duration,
+                  exposuresNumber, touchNumber, watchNumber FROM ad_plays)
+SELECT deviceNumber, dateTime, count(*) AS plays,
+       count(*) FILTER (WHERE duration IS NULL AND exposuresNumber IS NULL
+                        AND touchNumber IS NULL AND watchNumber IS NULL) AS no_measures,
+       count(*) FILTER (WHERE NOT coalesce(regexp_full_match(playTime,
+                        '[0-9]{2}:[0-9]{2}:[0-9]{2}'), false)) AS bad_play_time,
+       count(*) FILTER (WHERE NOT coalesce(regexp_full_match(age, '[0-9]+'), false))
+         AS unknown_viewer
+FROM r GROUP BY deviceNumber, dateTime
+"""

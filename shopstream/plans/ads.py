@@ -36,3 +36,7 @@ def screen_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ad_play_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.ad_play_completion(read_table(spark, tables_dir, ADS))
+
+
+def device_health_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.device_health_by_day(read_table(spark, tables_dir, ADS))
