@@ -7,8 +7,10 @@ wants windows to close and state to be freed).
 
 Scale notes: each aggregate is partial-aggregated per map task before the
 shuffle on (window, key), so a hot product, badge or key costs one row per
-task and window.  Sliding windows expand each row once per covering window
-(size / slide = 5 for 2.5 s every 0.5 s) inside the same codegen stage.
+task and window.  Batch sliding sums first add up each key's slide-long
+panes and then spread the pane totals over the size / slide windows covering
+them (5 for 2.5 s every 0.5 s); streams, which allow one aggregation, expand
+each row into its windows inside the same codegen stage instead.
 """
 
 from __future__ import annotations
