@@ -327,3 +327,33 @@ m AS (SELECT make_timestamp((f - f % 3600000) * 1000) AS hour_start, ageRange, 1
 SELECT hour_start, ageRange, CAST(sum(a) AS BIGINT) AS arrivals, CAST(sum(d) AS BIGINT) AS departures
 FROM m GROUP BY 1, 2
 """
+
+
+def visitor_crossover_by_day(face: DataFrame) -> DataFrame:
+    """How stable the cameras' age estimate is, per UTC day.
+
+    ``visitors`` counts known visitors seen that day; ``crossover`` those
+    placed in more than one (non-null) age range that day; ``share`` is
+    their fraction.  The per-visitor step is a distinct count over (day,
+    visitor), partial-aggregated, so a badge seen all day is a few rows.
+    """
+    day = utc_day_of_millis("enterTime").alias("day")
+    per_visitor = (face.where(F.col("enterTime").isNotNull() & F.col("visitorId").isNotNull())
+                   .groupBy(day, "visitorId")
+                   .agg(F.count_distinct("ageRange").alias("ranges")))
+    out = per_visitor.groupBy("day").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_if(F.col("ranges") > 1).alias("crossover"))
+    return out.select("day", "visitors", "crossover",
+                      (F.col("crossover") / F.col("visitors")).alias("share"))
+
+
+VISITOR_CROSSOVER_BY_DAY_SQL = """
+WITH v AS (SELECT CAST(make_timestamp(enterTime * 1000) AS DATE) AS day, visitorId,
+                  count(DISTINCT ageRange) AS ranges
+           FROM face_sightings WHERE enterTime IS NOT NULL AND visitorId IS NOT NULL
+           GROUP BY 1, 2)
+SELECT day, count(*) AS visitors, count(*) FILTER (WHERE ranges > 1) AS crossover,
+       count(*) FILTER (WHERE ranges > 1) / count(*) AS share
+FROM v GROUP BY day
+"""

@@ -132,3 +132,7 @@ def visitor_dwell_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visitor_flow_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.visitor_flow_by_hour(_face(spark, tables_dir))
+
+
+def visitor_crossover_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.visitor_crossover_by_day(_face(spark, tables_dir))
