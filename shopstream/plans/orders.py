@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.operators import orders, render, windows
+from shopstream.session import new_run_dir
+from shopstream.sinks.index import (
+    FolderTransport,
+    IndexSettings,
+    index_documents,
+    read_folder_index,
+)
 from shopstream.sources.tables import read_table
 
 ORDERS = "shop_orders"
@@ -41,7 +49,7 @@ def sliding_key_sum_whole_window(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def index_bulk_delivery(spark: SparkSession, tables_dir: str, index: str = "orders",
-                        settings=None, root: str | None = None,
+                        settings: IndexSettings | None = None, root: str | None = None,
                         flush_size: int = 1000) -> DataFrame:
     """Deliver the merged orders to a search index in bulk requests.
 
@@ -50,15 +58,6 @@ def index_bulk_delivery(spark: SparkSession, tables_dir: str, index: str = "orde
     fail the job.  With the default file-backed index the held documents are
     read back.
     """
-    from pyspark.sql import functions as F
-
-    from shopstream.session import new_run_dir
-    from shopstream.sinks.index import (
-        FolderTransport,
-        IndexSettings,
-        index_documents,
-        read_folder_index,
-    )
     if settings is None:
         settings = IndexSettings(FolderTransport(root or new_run_dir(spark, "index")),
                                  flush_size=flush_size)
