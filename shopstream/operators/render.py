@@ -68,3 +68,47 @@ def face_window_documents(sums: DataFrame, prefix: str,
     index = F.lit(prefix + report_day(as_of, 0, day_pattern))
     return sums.select(index.alias("index"), "window_start", "window_end",
                        *text_fields({"ageRange": "ageRange", "gender": "gender", "id": "id"}))
+
+
+def _sql_text(col: str) -> str:
+    return f"coalesce(CAST({col} AS VARCHAR), 'null')"
+
+
+def _sql_record(type_name: str, fields: list[tuple[str, bool]]) -> str:
+    parts = []
+    for i, (name, quoted) in enumerate(fields):
+        sep = "" if i == 0 else ", "
+        value = _sql_text(name)
+        parts.append(f"'{sep}{name}=''' || {value} || ''''" if quoted
+                     else f"'{sep}{name}=' || {value}")
+    return f"'{type_name}{{' || " + " || ".join(parts) + " || '}'"
+
+
+FACE_RECORD_LINES_SQL = (
+    f"SELECT seq, {_sql_record('FaceData', FACE_LINE_FIELDS)} AS line FROM face_sightings")
+
+AD_RECORD_LINES_SQL = (
+    f"SELECT seq, {_sql_record('AdvertisementMonitorData', AD_LINE_FIELDS)} AS line "
+    "FROM ad_plays")
+
+AGE_TOTAL_LINES_SQL = """
+SELECT ageRange, total,
+       'FaceDataDTO{ageRange=''' || coalesce(ageRange, 'null') || ''', total=' || total || '}'
+         AS line
+FROM (SELECT ageRange, count(DISTINCT visitorId) AS total FROM face_sightings GROUP BY ageRange)
+"""
+
+ORDER_DOCUMENTS_SQL = """
+WITH u AS (SELECT * FROM shop_orders WHERE (feed = 'A' AND amount > 2) OR (feed = 'B' AND amount < 2)),
+d AS (SELECT seq, coalesce(CAST(user AS VARCHAR), 'null') || ' | ' || coalesce(product, 'null')
+                  || ' | ' || CAST(amount AS VARCHAR) AS data FROM u)
+SELECT seq, data, CAST(json_object('data', data) AS VARCHAR) AS doc FROM d
+"""
+
+PRODUCT_WINDOW_DOCUMENTS_SQL = """
+SELECT make_timestamp(epoch_us(ts) // 300000000 * 300000000) AS window_start,
+       make_timestamp(epoch_us(ts) // 300000000 * 300000000 + 300000000) AS window_end,
+       CAST(arg_min_null(user, seq) AS VARCHAR) AS user, product,
+       CAST(max(amount) AS VARCHAR) AS amount
+FROM shop_orders GROUP BY 1, 2, product
+"""
