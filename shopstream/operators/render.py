@@ -112,3 +112,31 @@ SELECT make_timestamp(epoch_us(ts) // 300000000 * 300000000) AS window_start,
        CAST(max(amount) AS VARCHAR) AS amount
 FROM shop_orders GROUP BY 1, 2, product
 """
+
+# Documents as held by an index: one per order id (seq) of the merged orders.
+ORDER_INDEX_DOCUMENTS_SQL = """
+SELECT DISTINCT CAST(seq AS VARCHAR) AS doc_id,
+       coalesce(CAST(user AS VARCHAR), 'null') || ' | ' || coalesce(product, 'null')
+         || ' | ' || CAST(amount AS VARCHAR) AS data
+FROM shop_orders WHERE (feed = 'A' AND amount > 2) OR (feed = 'B' AND amount < 2)
+"""
+
+# Window id sums as documents of today's face index.
+FACE_WINDOW_DOCUMENTS_SQL = """
+SELECT 'face-' || strftime(current_date, '%Y-%m-%d') AS index,
+       make_timestamp(epoch_us(arrived_at) // 300000000 * 300000000) AS window_start,
+       make_timestamp(epoch_us(arrived_at) // 300000000 * 300000000 + 300000000) AS window_end,
+       arg_max_null(ageRange, seq) AS ageRange, arg_max_null(gender, seq) AS gender,
+       CAST(sum(id) AS VARCHAR) AS id
+FROM face_sightings WHERE id IS NOT NULL GROUP BY 2, 3
+"""
+
+# Sliding key sums as documents of today's tick index.
+SLIDING_SUM_DOCUMENTS_SQL = """
+WITH p AS (SELECT epoch_us(ts) // 500000 AS pane, key, value FROM keyed_ticks)
+SELECT 'ticks-' || strftime(current_date, '%Y%m%d') AS index,
+       make_timestamp((pane - i) * 500000) AS window_start,
+       make_timestamp((pane - i) * 500000 + 2500000) AS window_end,
+       CAST(key AS VARCHAR) AS key, CAST(sum(value) AS VARCHAR) AS value
+FROM p CROSS JOIN range(5) r(i) GROUP BY 2, 3, key
+"""
