@@ -74,7 +74,8 @@ def _sql_text(col: str) -> str:
     return f"coalesce(CAST({col} AS VARCHAR), 'null')"
 
 
-def _sql_record(type_name: str, fields: list[tuple[str, bool]]) -> str:
+def sql_record(type_name: str, fields: list[tuple[str, bool]]) -> str:
+    """DuckDB SQL rendering the same record text as :func:`record_line`."""
     parts = []
     for i, (name, quoted) in enumerate(fields):
         sep = "" if i == 0 else ", "
@@ -85,10 +86,10 @@ def _sql_record(type_name: str, fields: list[tuple[str, bool]]) -> str:
 
 
 FACE_RECORD_LINES_SQL = (
-    f"SELECT seq, {_sql_record('FaceData', FACE_LINE_FIELDS)} AS line FROM face_sightings")
+    f"SELECT seq, {sql_record('FaceData', FACE_LINE_FIELDS)} AS line FROM face_sightings")
 
 AD_RECORD_LINES_SQL = (
-    f"SELECT seq, {_sql_record('AdvertisementMonitorData', AD_LINE_FIELDS)} AS line "
+    f"SELECT seq, {sql_record('AdvertisementMonitorData', AD_LINE_FIELDS)} AS line "
     "FROM ad_plays")
 
 AGE_TOTAL_LINES_SQL = """

@@ -18,9 +18,11 @@ from shopstream.session import new_run_dir
 from shopstream.sinks import jdbc, text
 from shopstream.sinks.tables import write_table
 from shopstream.sources.logs import (
+    AD_LINES_CLASSIFIED_SQL,
     AD_LOG,
     BAD,
     EMPTY,
+    FACE_LINES_CLASSIFIED_SQL,
     FACE_LOG,
     RECORD,
     STATUS,
@@ -233,3 +235,58 @@ def print_rows(df: DataFrame) -> int:
         print(" | ".join("null" if v is None else str(v) for v in row))
         count += 1
     return count
+
+
+# -- expected results in DuckDB SQL, over the line classification ----------
+
+_FACE_RECORDS = f"(SELECT * FROM ({FACE_LINES_CLASSIFIED_SQL}) WHERE status = 'record')"
+_AD_RECORDS = f"(SELECT * FROM ({AD_LINES_CLASSIFIED_SQL}) WHERE status = 'record')"
+
+UNIQUE_VISITORS_SQL_RESULT = f"""
+SELECT ageRange, count(DISTINCT visitorId) AS total FROM {_FACE_RECORDS} GROUP BY ageRange
+"""
+
+VISITS_BY_AGE_EXPORT_SQL = f"""
+SELECT ageRange, count(*) AS visits,
+       '(' || coalesce(ageRange, 'null') || ',' || count(*) || ')' AS line
+FROM {_FACE_RECORDS} GROUP BY ageRange
+"""
+
+_AD_EXPORT_TOTALS = f"""
+SELECT deviceNumber, advertisementName, sex,
+       CAST(sum(CAST(duration AS DECIMAL(28, 10))) AS DOUBLE) AS duration,
+       CAST(sum(CAST(exposuresNumber AS DECIMAL(28, 10))) AS DOUBLE) AS exposuresNumber,
+       CAST(sum(touchNumber) AS BIGINT) AS touchNumber,
+       CAST(sum(watchNumber) AS BIGINT) AS watchNumber,
+       {", ".join(f"arg_min_null({n}, (file_name, line_no)) AS {n}" for n in ads.AD_CARRIED)}
+FROM {_AD_RECORDS} GROUP BY deviceNumber, advertisementName, sex
+"""
+
+AD_TOTALS_EXPORT_SQL = (
+    f"SELECT *, {render.sql_record('AdvertisementMonitorData', render.AD_LINE_FIELDS)} "
+    f"AS line FROM ({_AD_EXPORT_TOTALS})")
+
+STREAM_AGE_CHANGELOG_SQL = f"""
+WITH o AS (
+  SELECT file_name, line_no, ageRange, (id IS NOT NULL)::INT AS c,
+         row_number() OVER w AS pos,
+         sum((id IS NOT NULL)::INT) OVER (w ROWS UNBOUNDED PRECEDING) AS total
+  FROM {_FACE_RECORDS}
+  WINDOW w AS (PARTITION BY ageRange ORDER BY modified_at, file_name, line_no))
+SELECT file_name, line_no, true AS is_insert, ageRange, CAST(total AS BIGINT) AS total
+FROM o WHERE pos = 1
+UNION ALL
+SELECT file_name, line_no, false, ageRange, CAST(total - 1 AS BIGINT) FROM o WHERE pos > 1 AND c = 1
+UNION ALL
+SELECT file_name, line_no, true, ageRange, CAST(total AS BIGINT) FROM o WHERE pos > 1 AND c = 1
+"""
+
+STREAM_FACE_WINDOW_INDEX_SQL = f"""
+SELECT 'face-' || strftime(current_date, '%Y-%m-%d') AS index,
+       make_timestamp(epoch_us(modified_at) // 300000000 * 300000000) AS window_start,
+       make_timestamp(epoch_us(modified_at) // 300000000 * 300000000 + 300000000) AS window_end,
+       arg_max_null(ageRange, (modified_at, file_name, line_no)) AS ageRange,
+       arg_max_null(gender, (modified_at, file_name, line_no)) AS gender,
+       CAST(sum(id) AS VARCHAR) AS id
+FROM {_FACE_RECORDS} WHERE id IS NOT NULL GROUP BY 2, 3
+"""
