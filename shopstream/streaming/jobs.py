@@ -467,3 +467,16 @@ def generated_sliding_sums(spark: SparkSession, run_dir: str | None = None,
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     return latest_per_key(spark, dirs.output, ["window_start", "key"], sums.columns)
+
+
+# Expected result of one run over input that arrives in a single micro-batch
+# with the default 10 s delay: nothing is late within the batch, and the
+# windows that end at or before the watermark (latest ts - 10 s) are emitted.
+SLIDING_SUM_WITH_LATE_DROP_SQL = """
+WITH p AS (SELECT epoch_us(ts) // 500000 AS pane, key, value FROM keyed_ticks),
+w AS (SELECT (pane - i) * 500000 AS s, key, value FROM p CROSS JOIN range(5) r(i)),
+m AS (SELECT max(epoch_us(ts)) - 10000000 AS mark FROM keyed_ticks)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 2500000) AS window_end, key,
+       CAST(sum(value) AS BIGINT) AS value
+FROM w, m WHERE s + 2500000 <= mark GROUP BY s, key
+"""
