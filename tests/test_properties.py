@@ -136,3 +136,20 @@ def test_ad_parser_agrees_with_plain_reading(spark, lines):
         assert row[STATUS] == status, row["line"]
         if rec is not None:
             assert {n: row[n] for n in AD_LOG.field_names} == rec, row["line"]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(ROW, min_size=2, max_size=40), cut=st.integers(0, 40))
+def test_changelog_continues_from_prior_totals(spark, rows, cut):
+    first = {}
+    for seq, age, ident in rows:
+        first.setdefault(seq, (seq, age, ident))
+    rows = sorted(first.values())
+    df = spark.createDataFrame(rows, "seq bigint, ageRange string, id bigint")
+    early, late = df.where(f"seq < {cut}"), df.where(f"seq >= {cut}")
+    prior = changelog.next_totals(early, "ageRange", "id", None)
+    parts = changelog.count_changelog(early, "ageRange", "id", ["seq"]).unionByName(
+        changelog.count_changelog(late, "ageRange", "id", ["seq"], prior=prior))
+    whole = changelog.count_changelog(df, "ageRange", "id", ["seq"])
+    assert sorted(map(tuple, parts.collect()), key=str) == \
+        sorted(map(tuple, whole.collect()), key=str)
