@@ -37,20 +37,51 @@ def hour_of(col: Column | str) -> Column:
     return F.when(F.length(c) >= 10, F.substring(c, 9, 2))
 
 
+def plain_double_text(col: Column | str) -> Column:
+    """A DOUBLE as the shortest decimal that reads back to it, never in
+    scientific notation, with at least one digit after the point.
+
+    Spark's string cast already gives the shortest digits, but switches to
+    ``1.0E7`` / ``5.0E-4`` outside [0.001, 10^7); those are rewritten by
+    moving the point.  ``NaN`` and ``Infinity`` stay as they are.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    text = c.cast("string")
+    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    digits = F.concat(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 3))
+    digits = F.regexp_replace(digits, "0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    exp = F.regexp_extract(text, pattern, 4).cast("int")
+    width = exp + 1
+    big_int = F.when(F.length(digits) <= width, F.rpad(digits, width, F.lit("0"))) \
+        .otherwise(F.substr(digits, F.lit(1), width))
+    big_frac = F.when(F.length(digits) <= width, F.lit("0")) \
+        .otherwise(F.substr(digits, width + 1))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    plain = F.when(exp >= 0, F.concat(big_int, F.lit("."), big_frac)).otherwise(small)
+    rewritten = F.concat(sign, plain)
+    return F.when(text.contains("E"), rewritten).otherwise(text)
+
+
 def record_line(type_name: str, fields: Sequence[tuple[str, bool]],
-                source: dict[str, Column] | None = None) -> Column:
+                source: dict[str, Column] | None = None,
+                doubles: Sequence[str] = ()) -> Column:
     """Render ``Type{a='x', b=1}`` record text from columns.
 
     ``fields`` lists ``(column, quoted)`` in output order; quoted fields are
     wrapped in single quotes without escaping.  Nulls print as ``null``, also
-    between the quotes.  Numbers use Spark's string cast: plain decimals for
-    integers and Java's shortest round-trip form for doubles (``6.0``).
+    between the quotes.  Integers print in plain decimal; the columns named
+    in ``doubles`` print as the shortest plain decimal that reads back to the
+    value, with at least one digit after the point (``6.0``, ``16.86``).
     """
     source = source or {}
     parts: list[Column] = [F.lit(type_name + "{")]
     for i, (name, quoted) in enumerate(fields):
         sep = "" if i == 0 else ", "
-        value = _as_text(source.get(name, F.col(name)))
+        col = source.get(name, F.col(name))
+        value = (F.coalesce(plain_double_text(col), F.lit("null")) if name in doubles
+                 else _as_text(col))
         if quoted:
             parts += [F.lit(f"{sep}{name}='"), value, F.lit("'")]
         else:

@@ -17,12 +17,16 @@ FACE_LINE_FIELDS = [(n, t == "string") for n, t in FACE_FIELDS]
 AD_LINE_FIELDS = [(n, t == "string") for n, t in AD_FIELDS]
 
 
+# Advertisement fields holding doubles, printed in plain decimal notation.
+AD_DOUBLE_FIELDS = [n for n, t in AD_FIELDS if t == "double"]
+
+
 def face_line():
     return record_line("FaceData", FACE_LINE_FIELDS)
 
 
 def ad_line():
-    return record_line("AdvertisementMonitorData", AD_LINE_FIELDS)
+    return record_line("AdvertisementMonitorData", AD_LINE_FIELDS, doubles=AD_DOUBLE_FIELDS)
 
 
 def face_record_lines(face: DataFrame) -> DataFrame:

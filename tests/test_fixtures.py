@@ -296,3 +296,22 @@ def test_visitor_dwell_against_exact_values(spark, sf001):
             # 1/accuracy of the wanted rank; at these sizes, the exact one.
             rank = max(0, math.ceil(q * n) - 1)
             assert value == values[rank]
+
+
+def _plain(x):
+    """Shortest round-trip decimal of a double, in plain notation."""
+    from decimal import Decimal
+    text = format(Decimal(repr(x)), "f")
+    if "." not in text:
+        text += ".0"
+    return text
+
+
+def test_plain_double_text_never_uses_exponents(spark):
+    from shopstream.functions.text import plain_double_text
+    values = [0.0, 6.0, 16.86, 1e7, 12345678.5, 1.5e22, 9.999999e6, 1e-3, 5e-4, 1.2345e-9,
+              -2.5e8, -3e-5, 123456789012.25, 0.1 + 0.2, 237.87000000000003]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    got = [r.t for r in df.select(plain_double_text("x").alias("t")).collect()]
+    assert got[:-1] == [_plain(v) for v in values]
+    assert got[-1] is None
