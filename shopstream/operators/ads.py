@@ -267,3 +267,32 @@ SELECT deviceNumber, dateTime, count(*) AS plays,
          AS unknown_viewer
 FROM r GROUP BY deviceNumber, dateTime
 """
+
+
+def ad_plays_by_hour(ads: DataFrame) -> DataFrame:
+    """Plays and engagement per shopping site and hour of play time.
+
+    The hour is the ``HH`` of an ``HH:mm:ss`` play time (plays without one
+    are left out); copies sharing a ``seq`` count once.  Per (projectName,
+    hour): plays, distinct screens, seconds watched and watch count, to
+    schedule spots when sites are busiest.
+    """
+    rows = (ads.where(F.col("playTime").rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"))
+            .select("seq", "projectName", F.substring("playTime", 1, 2).alias("hour"),
+                    "deviceNumber", "duration", "watchNumber")
+            .dropDuplicates(["seq"]))
+    return rows.groupBy("projectName", "hour").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("deviceNumber").alias("screens"),
+        exact_double_sum("duration").alias("duration"),
+        F.sum(F.col("watchNumber").cast("bigint")).alias("watchNumber"))
+
+
+AD_PLAYS_BY_HOUR_SQL = """
+WITH r AS (SELECT DISTINCT seq, projectName, substr(playTime, 1, 2) AS hour, deviceNumber,
+                  duration, watchNumber
+           FROM ad_plays WHERE regexp_full_match(playTime, '[0-9]{2}:[0-9]{2}:[0-9]{2}'))
+SELECT projectName, hour, count(*) AS plays, count(DISTINCT deviceNumber) AS screens,
+       sum(duration) AS duration, CAST(sum(watchNumber) AS BIGINT) AS watchNumber
+FROM r GROUP BY projectName, hour
+"""

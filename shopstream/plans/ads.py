@@ -40,3 +40,7 @@ def ad_play_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_health_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.device_health_by_day(read_table(spark, tables_dir, ADS))
+
+
+def ad_plays_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.ad_plays_by_hour(read_table(spark, tables_dir, ADS))
