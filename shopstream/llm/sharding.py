@@ -44,14 +44,16 @@ def shuffle_to_shards(records: DataFrame, path: str, key: str, size: Column, sha
     records = records.drop("shard", "bucket", "place")
     total = records.agg(F.sum(size)).first()[0] or 0
     each = 1 + int(total // (shards * bucket_bytes))
-    scattered = (records
-                 .withColumn("shard", shard_of(F.col(key), shards, seed))
-                 .withColumn("bucket", F.pmod(F.xxhash64(F.lit(~seed), *records.columns), F.lit(each)).cast("int"))
-                 .repartitionById(shards * each, (F.col("shard") * each + F.col("bucket")).cast("int")))
-    order = F.shuffle(F.array_sort(F.collect_list(F.struct(*records.columns))), seed)
-    (scattered.groupBy("shard", "bucket").agg(order.alias("records"))
-     .select("shard", "bucket", F.posexplode("records").alias("place", "record"))
-     .select("record.*", "shard", "bucket", "place")
+    within = F.pmod(F.xxhash64(F.lit(~seed), *records.columns), F.lit(each))
+    scattered = (records.select(F.struct("*").alias("record"),
+                                (shard_of(F.col(key), shards, seed) * each + within).cast("int").alias("_task"))
+                 .repartitionById(shards * each, "_task"))
+    # Grouped by the column it is partitioned by, so that records move once.
+    order = F.shuffle(F.array_sort(F.collect_list("record")), seed)
+    (scattered.groupBy("_task").agg(order.alias("records"))
+     .select("_task", F.posexplode("records").alias("place", "record"))
+     .select("record.*", F.floor(F.col("_task") / each).cast("int").alias("shard"),
+             (F.col("_task") % each).alias("bucket"), "place")
      .write.partitionBy("shard").parquet(path))
     schema = records.limit(0).withColumns(
         {name: F.lit(0) for name in ("bucket", "place", "shard")}).schema
