@@ -11,8 +11,9 @@ from __future__ import annotations
 import functools
 import os
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,12 +29,19 @@ END_OF_DOCUMENT = 1
 #: Bytes of one token id in the ``ids`` column.
 ID_BYTES = 4
 
-#: Words whose ids one Python worker remembers; it forgets all beyond that.
-WORDS_KEPT = 1_000_000
+#: Words whose ids one Python worker remembers (200 bytes each); it forgets all
+#: beyond that.
+WORDS_KEPT = 1_500_000
 
-#: Characters below this code point have the same case and letter classes in
-#: every Unicode version.
-STABLE_LETTERS = "ɐ"
+#: Plain words tokenized in one call; the ids that end a word tell them apart.
+WORDS_AT_ONCE = 64
+WORD_END = "</w>"
+
+#: Punctuation whose ids follow those of the letter or digit before it.
+ENDS = ".,;:!?"
+
+#: Letters and digits below this code point keep their class in lower case.
+STABLE_LETTERS = "\u0100"
 
 #: Rows ranked together; see :func:`pack`.
 RANK_BLOCK_ROWS = 100_000
@@ -56,39 +64,44 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[n for token, n in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def ids(self, text: str) -> bytes:
+        try:
+            text.encode("latin-1")
+            text = text.lower()  # as the tokenizer does; these letters lose nothing
+        except UnicodeEncodeError:
+            pass
         words = text.replace("\n", " ").split(" ")
+        if missing := [word for word in set(words) if word not in self.known]:
+            if len(self.known) > WORDS_KEPT:
+                self.known = {"": b""}
+                missing = set(words) - {""}
+            self._learn(missing)
         known = self.known
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            self._learn(set(words))
         return b"".join([known[word] for word in words])
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: Iterable[str]) -> None:
         known = self.known
-        if len(known) > WORDS_KEPT:
-            known.clear()
-            known[""] = b""
-        missing = [word for word in words if word not in known]
-        parts = {word: _parts(word) for word in missing}
-        new = list({part for pair in parts.values() for part in pair} - known.keys())
-        for part, coded in zip(new, self.tokenizer.encode_batch_fast(
-                new, add_special_tokens=False)):
-            known[part] = pa.array(coded.ids, pa.uint32()).buffers()[1].to_pybytes()[
-                :ID_BYTES * len(coded.ids)] if coded.ids else b""
-        for word, pair in parts.items():
-            known[word] = b"".join([known[part] for part in pair])
-
-
-def _parts(word: str) -> tuple[str, ...]:
-    """Parts with the same ids as the word, which more words have in common."""
-    if max(word) >= STABLE_LETTERS:
-        return (word,)
-    if word[-1] in ".,;:!?" and len(word) > 1 and word[-2].isalnum():
-        return word[:-1].lower(), word[-1]
-    return (word.lower(),)
+        ended = [word for word in words if word[-1] in ENDS and word[-2:-1].isalnum() and word[-2] < STABLE_LETTERS]
+        new = {word[:-1] for word in ended}.union(ENDS, words).difference(ended)
+        new = [part for part in new if part not in known]
+        plain = [part for part in new if part.isalpha() and (part.isascii() or max(part) < STABLE_LETTERS)]
+        groups = [plain[at:at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)]
+        for group, coded in zip(groups, self._encode([" ".join(group) for group in groups])):
+            ends = [ID_BYTES * (at + 1) for at in np.flatnonzero(self.ends_word[coded]).tolist()]
+            if len(ends) == len(group):
+                ids = coded.tobytes()
+                known.update(zip(group, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+        single = [part for part in new if part not in known]
+        known.update(zip(single, [coded.tobytes() for coded in self._encode(single)]))
+        known.update([(word, known[word[:-1]] + known[word[-1]]) for word in ended])
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(coded.ids, "<u4") for coded in
+                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @functools.cache
