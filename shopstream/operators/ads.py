@@ -30,9 +30,11 @@ def exact_double_sum(col: str) -> Column:
 
     A plain double sum depends on the order rows are added in, so the same
     total could print as ``237.87`` or ``237.87000000000003`` depending on
-    partitioning; the exact decimal sum does not.
+    partitioning; the exact decimal sum does not.  What the decimal cannot
+    hold (tiny, huge and non-finite values) is added as doubles.
     """
-    return F.sum(F.col(col).cast(EXACT_SUM_TYPE)).cast("double")
+    exact = F.coalesce(F.col(col).try_cast(EXACT_SUM_TYPE), F.lit(0).cast(EXACT_SUM_TYPE))
+    return F.sum(exact).cast("double") + F.sum(F.col(col) - exact.cast("double"))
 
 
 def _measure_sums() -> list[Column]:

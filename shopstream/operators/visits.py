@@ -12,7 +12,7 @@ key), which spills instead of holding a per-group set in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import has_visible_text, hour_of
@@ -272,19 +272,26 @@ FROM seen JOIN first USING (visitorId) GROUP BY day, ageRange
 """
 
 
+def _sighting() -> Column:
+    """Time, then age range: the least and greatest are a visitor's first and last sighting."""
+    return F.struct("enterTime", "ageRange")
+
+
 def visitor_dwell_by_age(face: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """How long known visitors stay: first to last sighting within a UTC day.
 
-    For each (day, age range, visitor) the dwell is the time from the first
-    to the last ``enterTime`` that day, in minutes.  Per (day, age range):
+    For each (day, visitor) the dwell is the time from the first to the last
+    ``enterTime`` that day, in minutes; the age range is that of the first
+    sighting, of the smallest if several are equally early.  Per (day, age range):
     ``visitors``, the mean dwell and the median and 90th-percentile dwell.
     Percentiles come from Spark's approximate percentile sketch (relative
     rank error 1/``accuracy``), so no group's values are ever held whole.
     """
     day = utc_day_of_millis("enterTime").alias("day")
     per_visit = (face.where(F.col("enterTime").isNotNull() & F.col("visitorId").isNotNull())
-                 .groupBy(day, "ageRange", "visitorId")
-                 .agg(((F.max("enterTime") - F.min("enterTime")) / 60_000.0).alias("dwell")))
+                 .groupBy(day, "visitorId")
+                 .agg(((F.max("enterTime") - F.min("enterTime")) / 60_000.0).alias("dwell"),
+                      F.min(_sighting())["ageRange"].alias("ageRange")))
     return per_visit.groupBy("day", "ageRange").agg(
         F.count(F.lit(1)).alias("visitors"),
         F.avg("dwell").alias("mean_dwell_minutes"),
@@ -297,33 +304,35 @@ def visitor_flow_by_hour(face: DataFrame) -> DataFrame:
 
     A visitor *arrives* in the hour of their first sighting of a UTC day and
     *leaves* in the hour of their last one (the same hour for a single
-    sighting).  Sightings are first reduced to one row per (day, age range,
-    visitor), so a badge seen all day costs one row per day and age range.
+    sighting), each under the age range of that sighting.  Sightings are first
+    reduced to one row per (day, visitor), so a badge seen all day is one row.
     """
     day = utc_day_of_millis("enterTime").alias("day")
     stays = (face.where(F.col("enterTime").isNotNull() & F.col("visitorId").isNotNull())
-             .groupBy(day, "ageRange", "visitorId")
-             .agg(F.min("enterTime").alias("first"), F.max("enterTime").alias("last")))
+             .groupBy(day, "visitorId").agg(F.min(_sighting()).alias("first"), F.max(_sighting()).alias("last")))
     moves = stays.select(
-        "ageRange",
         F.explode(F.array(
-            F.struct(utc_hour_start_of_millis("first").alias("hour_start"),
+            F.struct(utc_hour_start_of_millis("first.enterTime").alias("hour_start"),
+                     F.col("first.ageRange").alias("ageRange"),
                      F.lit(1).alias("arrive"), F.lit(0).alias("leave")),
-            F.struct(utc_hour_start_of_millis("last").alias("hour_start"),
+            F.struct(utc_hour_start_of_millis("last.enterTime").alias("hour_start"),
+                     F.col("last.ageRange").alias("ageRange"),
                      F.lit(0).alias("arrive"), F.lit(1).alias("leave")))).alias("m"))
-    return (moves.groupBy(F.col("m.hour_start").alias("hour_start"), "ageRange")
+    return (moves.groupBy(F.col("m.hour_start").alias("hour_start"), F.col("m.ageRange").alias("ageRange"))
             .agg(F.sum(F.col("m.arrive").cast("bigint")).alias("arrivals"),
                  F.sum(F.col("m.leave").cast("bigint")).alias("departures")))
 
 
 VISITOR_FLOW_BY_HOUR_SQL = """
 WITH s AS (
-  SELECT CAST(make_timestamp(enterTime * 1000) AS DATE) AS day, ageRange, visitorId,
-         min(enterTime) AS f, max(enterTime) AS l
-  FROM face_sightings WHERE enterTime IS NOT NULL AND visitorId IS NOT NULL GROUP BY 1, 2, 3),
-m AS (SELECT make_timestamp((f - f % 3600000) * 1000) AS hour_start, ageRange, 1 AS a, 0 AS d FROM s
+  SELECT enterTime AS t, ageRange,
+         row_number() OVER (v ORDER BY enterTime, ageRange NULLS FIRST) = 1 AS first,
+         row_number() OVER (v ORDER BY enterTime DESC, ageRange DESC NULLS LAST) = 1 AS last
+  FROM face_sightings WHERE enterTime IS NOT NULL AND visitorId IS NOT NULL
+  WINDOW v AS (PARTITION BY CAST(make_timestamp(enterTime * 1000) AS DATE), visitorId)),
+m AS (SELECT make_timestamp((t - t % 3600000) * 1000) AS hour_start, ageRange, 1 AS a, 0 AS d FROM s WHERE first
       UNION ALL
-      SELECT make_timestamp((l - l % 3600000) * 1000), ageRange, 0, 1 FROM s)
+      SELECT make_timestamp((t - t % 3600000) * 1000), ageRange, 0, 1 FROM s WHERE last)
 SELECT hour_start, ageRange, CAST(sum(a) AS BIGINT) AS arrivals, CAST(sum(d) AS BIGINT) AS departures
 FROM m GROUP BY 1, 2
 """

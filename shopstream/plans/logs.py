@@ -8,6 +8,7 @@ over a folder of landed files.  Each job parses every line once.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,6 +30,7 @@ from shopstream.sources.logs import (
     LogSpec,
     classify_log_lines,
     log_records,
+    read_log_folder,
 )
 from shopstream.sources.tables import read_table
 
@@ -43,6 +45,9 @@ def local_report_database() -> str:
     Suits local-mode runs and tests; on a cluster pass the URL of a real
     database that every executor can reach.
     """
+    session = SparkSession.getActiveSession()
+    if session and not re.match(r"local(\[|$)", session.sparkContext.master):
+        raise RuntimeError("give the url of a database that every executor can reach")
     return f"jdbc:derby:memory:shopstream_{uuid.uuid4().hex[:10]};create=true"
 
 
@@ -62,32 +67,48 @@ def ingest_log_lines(lines: DataFrame, spec: LogSpec, out_path: str) -> None:
     write_table(out, out_path, partition_by=[STATUS])
 
 
+def _ingested_schema(spec: LogSpec) -> str:
+    """Given when reading back, so that a run without lines reads as an empty table."""
+    fields = [("file_name", "string"), ("line_no", "bigint"), *spec.fields,
+              ("line", "string"), (STATUS, "string")]
+    return ", ".join(f"{name} {kind}" for name, kind in fields)
+
+
 def read_ingested_records(spark: SparkSession, out_path: str, spec: LogSpec) -> DataFrame:
-    return (spark.read.parquet(out_path).where(F.col(STATUS) == RECORD)
+    return (spark.read.schema(_ingested_schema(spec)).parquet(out_path).where(F.col(STATUS) == RECORD)
             .select("file_name", "line_no", *spec.field_names))
 
 
 def read_quarantine(spark: SparkSession, out_path: str, spec: LogSpec) -> DataFrame:
-    return (spark.read.parquet(out_path).where(F.col(STATUS) == BAD)
+    return (spark.read.schema(_ingested_schema(spec)).parquet(out_path).where(F.col(STATUS) == BAD)
             .select(F.lit(spec.name).alias("log"), "file_name", "line_no", "line"))
 
 
+def _lines(spark: SparkSession, tables_dir: str, table: str, log_folder: str | None) -> DataFrame:
+    """Lines of the landed files below ``log_folder`` if given, else of the table."""
+    if log_folder:
+        return read_log_folder(spark, log_folder)
+    return read_table(spark, tables_dir, table)
+
+
 def _ingest(spark: SparkSession, tables_dir: str, table: str, spec: LogSpec,
-            out_path: str | None) -> str:
+            out_path: str | None, log_folder: str | None) -> str:
     out_path = out_path or new_run_dir(spark, f"{spec.name}_log_ingest")
-    ingest_log_lines(read_table(spark, tables_dir, table), spec, out_path)
+    ingest_log_lines(_lines(spark, tables_dir, table, log_folder), spec, out_path)
     return out_path
 
 
-def face_log_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def face_log_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                    log_folder: str | None = None) -> DataFrame:
     """Typed face records written to a table (bad lines quarantined beside them)."""
-    path = _ingest(spark, tables_dir, FACE_LINES, FACE_LOG, out_path)
+    path = _ingest(spark, tables_dir, FACE_LINES, FACE_LOG, out_path, log_folder)
     return read_ingested_records(spark, path, FACE_LOG)
 
 
-def ad_log_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def ad_log_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                  log_folder: str | None = None) -> DataFrame:
     """Typed advertisement records written to a table (bad lines quarantined)."""
-    path = _ingest(spark, tables_dir, AD_LINES, AD_LOG, out_path)
+    path = _ingest(spark, tables_dir, AD_LINES, AD_LOG, out_path, log_folder)
     return read_ingested_records(spark, path, AD_LOG)
 
 
@@ -138,9 +159,10 @@ def export_ad_totals(spark: SparkSession, lines: DataFrame, out_path: str) -> Da
     return written
 
 
-def ad_totals_export(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def ad_totals_export(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                     log_folder: str | None = None) -> DataFrame:
     out_path = out_path or new_run_dir(spark, "ad_totals_export")
-    return export_ad_totals(spark, read_table(spark, tables_dir, AD_LINES), out_path)
+    return export_ad_totals(spark, _lines(spark, tables_dir, AD_LINES, log_folder), out_path)
 
 
 def export_visits_by_age(spark: SparkSession, lines: DataFrame, out_path: str
@@ -163,10 +185,10 @@ def export_visits_by_age(spark: SparkSession, lines: DataFrame, out_path: str
 
 
 def visits_by_age_export(spark: SparkSession, tables_dir: str,
-                         out_path: str | None = None) -> DataFrame:
+                         out_path: str | None = None, log_folder: str | None = None) -> DataFrame:
     out_path = out_path or new_run_dir(spark, "visits_by_age_export")
-    total, written = export_visits_by_age(spark, read_table(spark, tables_dir, FACE_LINES),
-                                          out_path)
+    total, written = export_visits_by_age(
+        spark, _lines(spark, tables_dir, FACE_LINES, log_folder), out_path)
     print(f"face records parsed: {total}")
     return written
 
@@ -177,7 +199,7 @@ def age_report_jdbc(spark: SparkSession, tables_dir: str,
                     as_of: dt.datetime | str | None = None, url: str | None = None,
                     table: str = "age_report", batch_size: int = 5000,
                     user: str | None = None, password: str | None = None,
-                    driver: str | None = None) -> DataFrame:
+                    driver: str | None = None, log_folder: str | None = None) -> DataFrame:
     """Daily age report from face log lines, appended to a database table.
 
     A rerun appends its rows again (use the report upsert to replace a day).
@@ -185,7 +207,7 @@ def age_report_jdbc(spark: SparkSession, tables_dir: str,
     """
     if url is None:
         url, driver = local_report_database(), DERBY_DRIVER
-    records = log_records(read_table(spark, tables_dir, FACE_LINES), FACE_LOG)
+    records = log_records(_lines(spark, tables_dir, FACE_LINES, log_folder), FACE_LOG)
     rows = reports.age_report_rows(visits.visits_and_visitors_by_age(records), as_of)
     jdbc.append_rows(rows, url, table, batch_size, user, password, driver)
     return jdbc.read_rows(spark, url, table, user, password, driver)
@@ -195,29 +217,31 @@ def visitor_report_jdbc(spark: SparkSession, tables_dir: str,
                         as_of: dt.datetime | str | None = None, url: str | None = None,
                         table: str = "people_report", batch_size: int = 1000,
                         user: str | None = None, password: str | None = None,
-                        driver: str | None = None) -> DataFrame:
+                        driver: str | None = None, log_folder: str | None = None) -> DataFrame:
     """Today's unique-visitor report from face log lines, appended to a table."""
     if url is None:
         url, driver = local_report_database(), DERBY_DRIVER
-    records = log_records(read_table(spark, tables_dir, FACE_LINES), FACE_LOG)
+    records = log_records(_lines(spark, tables_dir, FACE_LINES, log_folder), FACE_LOG)
     rows = reports.visitor_report_rows(visits.unique_visitors_by_age(records), as_of)
     jdbc.append_rows(rows, url, table, batch_size, user, password, driver)
     return jdbc.read_rows(spark, url, table, user, password, driver)
 
 
-UNIQUE_VISITORS_QUERY = """
-SELECT ageRange, COUNT(visitorId) AS total
-FROM (SELECT ageRange, visitorId FROM {view} GROUP BY ageRange, visitorId) AS pairs
-GROUP BY ageRange
-"""
+UNIQUE_VISITORS_QUERY = "SELECT ageRange, COUNT(DISTINCT visitorId) AS total FROM {view} GROUP BY ageRange"
 
 
 def unique_visitors_sql(spark: SparkSession, tables_dir: str, view: str = "face",
-                        show: bool = True) -> DataFrame:
-    """Unique visitors per age range, as a SQL query over a registered view."""
-    records = log_records(read_table(spark, tables_dir, FACE_LINES), FACE_LOG)
+                        show: bool = True, log_folder: str | None = None) -> DataFrame:
+    """Unique visitors per age range, as a SQL query over a registered view.
+
+    The result is written once and printed from there.
+    """
+    records = log_records(_lines(spark, tables_dir, FACE_LINES, log_folder), FACE_LOG)
     records.createOrReplaceTempView(view)
-    result = spark.sql(UNIQUE_VISITORS_QUERY.format(view=view))
+    query = spark.sql(UNIQUE_VISITORS_QUERY.format(view=view))
+    path = new_run_dir(spark, "unique_visitors_sql")
+    write_table(query, path)
+    result = spark.read.schema(query.schema).parquet(path)
     if show:
         print_rows(result)
     return result

@@ -11,36 +11,28 @@ Two transports are provided:
 
 * :class:`HttpBulkTransport` speaks the ``_bulk`` NDJSON protocol of
   Elasticsearch-compatible search servers;
-* :class:`FolderTransport` appends each accepted bulk request to a JSON-lines
-  file per task attempt under a folder (one sub-folder per index), flushed
-  after every request.  It can be told to reject chosen documents, which is
-  how retry and failure handling are exercised without a server.
+* :class:`FolderTransport` stands for a file-backed index: Spark writes the
+  accepted documents below its folder, once each, on any shared storage.
 """
 
 from __future__ import annotations
 
 import json
-from json.encoder import encode_basestring
-import os
 import time
+import urllib.error
 import urllib.request
-import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.session import ship_package
 
+CONFLICT = 409
 OVERLOADED = 429
 
 
-def _json_text(value: str | None) -> str:
-    """A JSON string literal (or null), via the C string encoder."""
-    return "null" if value is None else encode_basestring(value)
-
-
 class BulkIndexError(RuntimeError):
     """An index rejected a document for a reason other than overload."""
 
@@ -60,6 +52,10 @@ class Action:
         return json.dumps(self.doc, ensure_ascii=False)
 
 
+#: Rows of accepted documents.
+ACCEPTED = "_index STRING, _id STRING, _doc STRING, _type STRING, _version BIGINT"
+
+
 class HttpBulkTransport:
     """POSTs ``_bulk`` requests to the first reachable host."""
 
@@ -88,6 +84,13 @@ class HttpBulkTransport:
             try:
                 with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                     reply = json.loads(resp.read())
+            except urllib.error.HTTPError as exc:
+                if exc.code == OVERLOADED:
+                    return [(OVERLOADED, "whole request refused")] * len(actions)
+                if exc.code < 500:
+                    raise BulkIndexError(f"bulk request refused: {exc}") from exc
+                last_error = exc
+                continue
             except OSError as exc:
                 last_error = exc
                 continue
@@ -95,6 +98,8 @@ class HttpBulkTransport:
             for item in reply.get("items", []):
                 result = next(iter(item.values()))
                 out.append((int(result.get("status", 500)), str(result.get("error", ""))))
+            if len(out) != len(actions):
+                raise BulkIndexError(f"{len(actions)} documents sent, {len(out)} answered")
             return out
         raise BulkIndexError(f"no search host reachable: {last_error}")
 
@@ -104,56 +109,17 @@ class HttpBulkTransport:
 
 @dataclass
 class FolderTransport:
-    """File-backed index: ``<root>/<index>/<attempt>.jsonl``, one line per document.
+    """A file-backed index below ``root``, which may be on any storage Spark writes to.
 
-    ``overload_first`` maps a document id to how many times it is first
-    rejected with 429; ``fail_ids`` are rejected with 400.  Both exist to
-    exercise the delivery rules.
+    It accepts every document; Spark then writes the accepted ones.
     """
     root: str
-    overload_first: dict[str, int] = field(default_factory=dict)
-    fail_ids: frozenset[str] = frozenset()
-
-    def __post_init__(self):
-        self._files: dict[str, object] = {}
-        self._name = uuid.uuid4().hex
-        self._seen: dict[str, int] = {}
-        self.requests = 0
-
-    def _file(self, index: str):
-        if index not in self._files:
-            folder = os.path.join(self.root, index)
-            os.makedirs(folder, exist_ok=True)
-            self._files[index] = open(os.path.join(folder, f"{self._name}.jsonl"), "a",
-                                      encoding="utf-8")
-        return self._files[index]
 
     def send(self, actions: list[Action]) -> list[tuple[int, str]]:
-        self.requests += 1
-        out = []
-        touched = set()
-        for a in actions:
-            key = a.doc_id if a.doc_id is not None else a.doc_json()
-            if key in self.fail_ids:
-                out.append((400, "mapper_parsing_exception"))
-                continue
-            seen = self._seen.get(key, 0)
-            if seen < self.overload_first.get(key, 0):
-                self._seen[key] = seen + 1
-                out.append((OVERLOADED, "es_rejected_execution_exception"))
-                continue
-            f = self._file(a.index)
-            f.write('{"_id":%s,"_type":%s,"_version":%d,"doc":%s}\n' % (
-                _json_text(a.doc_id), _json_text(a.doc_type), a.version, a.doc_json()))
-            touched.add(a.index)
-            out.append((201, ""))
-        for index in touched:
-            self._files[index].flush()
-        return out
+        return [(201, "")] * len(actions)
 
     def close(self) -> None:
-        for f in self._files.values():
-            f.close()
+        pass
 
 
 @dataclass(frozen=True)
@@ -181,6 +147,8 @@ def deliver(actions: Iterable[Action], transport, flush_size: int = 1,
             for action, (status, error) in zip(pending, results):
                 if status == OVERLOADED:
                     retry.append(action)
+                elif status == CONFLICT and action.version:
+                    continue  # the index already holds a newer version
                 elif status >= 300:
                     raise BulkIndexError(f"index {action.index} rejected document "
                                          f"{action.doc_id}: {status} {error}")
@@ -214,8 +182,8 @@ def index_documents(df: DataFrame, settings: IndexSettings, doc_cols: list[str],
     id: the index keeps the highest version.  Documents are serialised to
     JSON inside the JVM (``to_json``, nulls written as JSON null); Python
     receives them in Arrow batches (``mapInPandas``) only to frame bulk
-    requests.  Every partition delivers its own rows and reports just its
-    delivered count back to the driver.
+    requests.  Every partition delivers its own rows; only their number
+    reaches the driver.
     """
     if (index is None) == (index_col is None):
         raise ValueError("give exactly one of index and index_col")
@@ -228,25 +196,24 @@ def index_documents(df: DataFrame, settings: IndexSettings, doc_cols: list[str],
                   {"ignoreNullFields": "false"}).alias("_doc"))
 
     def run(batches):
-        import pandas as pd
         transport = settings_.transport
-        if isinstance(transport, FolderTransport):
-            transport = FolderTransport(transport.root, transport.overload_first,
-                                        transport.fail_ids)
-        delivered = 0
         try:
             for pdf in batches:
                 ids = pdf["_id"].where(pdf["_id"].notna(), None)
-                actions = (Action(i, d, doc_id, settings_.doc_type, version)
-                           for i, doc_id, d in zip(pdf["_index"], ids, pdf["_doc"]))
-                delivered += deliver(actions, transport, settings_.flush_size,
-                                     settings_.max_retries, settings_.backoff_seconds)
+                deliver([Action(i, d, doc_id, settings_.doc_type, version)
+                         for i, doc_id, d in zip(pdf["_index"], ids, pdf["_doc"])],
+                        transport, settings_.flush_size, settings_.max_retries, settings_.backoff_seconds)
+                yield pdf.assign(_type=settings_.doc_type, _version=version)
         finally:
             transport.close()
-        yield pd.DataFrame({"delivered": [delivered]})
 
-    counts = framed.mapInPandas(run, "delivered BIGINT")
-    return int(counts.agg(F.sum("delivered")).first()[0] or 0)
+    accepted = framed.mapInPandas(run, ACCEPTED)
+    if not isinstance(settings.transport, FolderTransport):
+        return accepted.count()
+    counted = Observation("accepted documents")
+    (accepted.observe(counted, F.count(F.lit(1)).alias("n"))
+     .write.mode("append").partitionBy("_index").parquet(settings.transport.root))
+    return int(counted.get["n"])
 
 
 def read_folder_index(spark: SparkSession, root: str, index: str,
@@ -257,8 +224,12 @@ def read_folder_index(spark: SparkSession, root: str, index: str,
     (a replay or an update overwrites); documents without one are all kept,
     as a search index would.
     """
-    schema = f"_id STRING, _type STRING, _version BIGINT, doc STRUCT<{doc_schema}>"
-    raw = spark.read.schema(schema).json(os.path.join(root, index))
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        held = spark.read.schema(ACCEPTED).parquet(root).where(F.col("_index") == index)
+    else:  # nothing was delivered yet
+        held = spark.createDataFrame([], ACCEPTED)
+    raw = held.withColumn("doc", F.from_json("_doc", doc_schema))
     with_id = (raw.where(F.col("_id").isNotNull()).groupBy("_id")
                .agg(F.max_by("doc", "_version").alias("doc")))
     without = raw.where(F.col("_id").isNull()).select("_id", "doc")

@@ -18,8 +18,7 @@ from pyspark.sql import types as T
 
 LOAD_COL = "load_id"
 STAGING = "_staging"
-# Folder name Spark gives the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+DAY_KEY = "day_key"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -62,21 +61,28 @@ def new_load_id() -> str:
 
 
 def append_load(spark: SparkSession, df: DataFrame, path: str, day_col: str,
-                load_id: str | None = None) -> str:
+                load_id: str | None = None, days: tuple[str | None, ...] = ()) -> str:
     """Add ``df`` as a new load of the days it holds.
 
-    Rows land in ``<path>/<day_col>=<day>/load_id=<id>/``; each day's
-    folder is moved into place with one rename, so a day switches from its
+    Rows land in ``<path>/day_key=<key>/load_id=<id>/``, where the key spells
+    the day in hexadecimal digits: any text makes a folder name and stays as
+    it is in the rows.  ``days`` are replaced even if ``df`` has no rows of
+    them.  Each day's folder is moved into place with one rename, so a day switches from its
     previous load to this one atomically.  Earlier loads stay (a record of
     reruns); :func:`read_latest_loads` reads only the newest per day.
     """
     load_id = load_id or new_load_id()
     staging = f"{path}/{STAGING}/{load_id}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").partitionBy(day_col).parquet(staging)
+    day = F.col(day_col).cast("string")
+    key = F.coalesce(F.concat(F.lit("d"), F.hex(F.encode(day, "UTF-8"))), F.lit("none"))
+    df.withColumn(DAY_KEY, key).write.mode("errorifexists").partitionBy(DAY_KEY).parquet(staging)
     fs, staged_root = _fs(spark, staging)
+    for empty in days:
+        _, folder = _fs(spark, f"{staging}/{DAY_KEY}={_day_key(empty)}")
+        fs.mkdirs(folder)
     for status in fs.listStatus(staged_root):
         name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(f"{day_col}="):
+        if not status.isDirectory() or not name.startswith(f"{DAY_KEY}="):
             continue
         _, day_dir = _fs(spark, f"{path}/{name}")
         fs.mkdirs(day_dir)
@@ -87,15 +93,19 @@ def append_load(spark: SparkSession, df: DataFrame, path: str, day_col: str,
     return load_id
 
 
-def newest_loads(spark: SparkSession, path: str, day_col: str) -> dict[str, str]:
-    """Newest load id per day, from the folder listing (no data is read)."""
+def _day_key(day: str | None) -> str:
+    return "none" if day is None else "d" + day.encode("utf-8").hex().upper()
+
+
+def newest_loads(spark: SparkSession, path: str) -> dict[str, str]:
+    """Newest load id per day key, from the folder listing (no data is read)."""
     fs, root = _fs(spark, path)
     newest: dict[str, str] = {}
     if not fs.exists(root):
         return newest
     for day_status in fs.listStatus(root):
         day_name = day_status.getPath().getName()
-        if not day_status.isDirectory() or not day_name.startswith(f"{day_col}="):
+        if not day_status.isDirectory() or not day_name.startswith(f"{DAY_KEY}="):
             continue
         loads = [s.getPath().getName().split("=", 1)[1] for s in fs.listStatus(day_status.getPath())
                  if s.getPath().getName().startswith(f"{LOAD_COL}=")]
@@ -104,19 +114,16 @@ def newest_loads(spark: SparkSession, path: str, day_col: str) -> dict[str, str]
     return newest
 
 
-def read_latest_loads(spark: SparkSession, path: str, day_col: str,
-                      schema: T.StructType) -> DataFrame:
+def read_latest_loads(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table as of its newest load of every day, with ``schema``'s types.
 
     Only the newest load folders are scanned: the choice becomes a filter on
-    the partition columns, which Spark applies while listing files.  The
-    explicit schema keeps day values as text (partition discovery alone
-    would read ``20260302`` as a number).
+    the partition columns, which Spark applies while listing files.
     """
-    newest = newest_loads(spark, path, day_col)
-    full = T.StructType(list(schema.fields) + [T.StructField(LOAD_COL, T.StringType())])
+    newest = newest_loads(spark, path)
+    full = T.StructType(list(schema.fields) + [
+        T.StructField(DAY_KEY, T.StringType()), T.StructField(LOAD_COL, T.StringType())])
     rows = spark.read.schema(full).option("basePath", path).parquet(path)
     keys = [f"{day}/{load}" for day, load in newest.items()]
-    day = F.coalesce(F.col(day_col), F.lit(NULL_PARTITION))
-    chosen = F.concat_ws("/", day, F.col(LOAD_COL)).isin(keys)
+    chosen = F.concat_ws("/", DAY_KEY, LOAD_COL).isin(keys)
     return rows.where(chosen).select(*[f.name for f in schema.fields])

@@ -40,12 +40,17 @@ from shopstream.streaming.changelog import stream_count_changelog
 from shopstream.streaming.sinks import (
     BATCH_COL,
     latest_per_key,
+    print_from_workers,
     run_available,
     upsert_writer,
     write_batch_version,
 )
 
 
+# Lines of one file whose changes one task puts in order.
+BUCKET_LINES = 100_000
+
+
 class RunDirs:
     """``checkpoint``, ``output`` and ``index`` folders of one streaming job."""
 
@@ -155,12 +160,12 @@ def stream_visits_by_age_window(spark: SparkSession, tables_dir: str,
 def stream_hourly_unique_visitors(spark: SparkSession, tables_dir: str,
                                   run_dir: str | None = None,
                                   max_files_per_trigger: int | None = None,
-                                  rsd: float = 0.01,
+                                  sketch_bits: int = 14,
                                   watermark: str | None = None) -> DataFrame:
     """Estimated unique known visitors per sighting hour and age range.
 
-    The HyperLogLog sketch keeps each window's state at a fixed size however
-    many visitors it sees.  ``watermark`` (off by default, so no row is
+    The HyperLogLog sketch (``2 ** sketch_bits`` counters at most) keeps each
+    window's state small however many visitors it sees.  ``watermark`` (off by default, so no row is
     dropped) bounds how long an hour's state is kept on an endless stream.
     """
     dirs = RunDirs(spark, "stream_hourly_unique_visitors", run_dir)
@@ -172,7 +177,7 @@ def stream_hourly_unique_visitors(spark: SparkSession, tables_dir: str,
         rows = rows.withWatermark("sighted_at", watermark)
     counts = (rows.groupBy(F.window("sighted_at", "1 hour"), "ageRange")
               .agg(F.count(F.lit(1)).alias("visits"),
-                   F.approx_count_distinct("visitorId", rsd).alias("unique_visitors"))
+                   F.hll_sketch_estimate(F.hll_sketch_agg("visitorId", sketch_bits)).alias("unique_visitors"))
               .select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"),
                       "ageRange", "visits", "unique_visitors"))
@@ -184,7 +189,7 @@ def stream_hourly_unique_visitors(spark: SparkSession, tables_dir: str,
 
 def stream_age_changelog(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         log_folder: str | None = None, print_rows: int = 20,
+                         log_folder: str | None = None, print_changes: bool = True,
                          method: str = "batches") -> DataFrame:
     """Changelog of identified face records per age range, with retractions.
 
@@ -199,7 +204,7 @@ def stream_age_changelog(spark: SparkSession, tables_dir: str, run_dir: str | No
     handles each key's rows of a micro-batch in one task.
 
     Each batch's changes are written to the output (replay-safe) and the
-    first ``print_rows`` of them printed with their flags.
+    all of them printed with their flags, each by the worker that holds it.
     """
     dirs = RunDirs(spark, "stream_age_changelog", run_dir)
     lines = _face_lines(spark, tables_dir, log_folder, max_files_per_trigger)
@@ -208,8 +213,8 @@ def stream_age_changelog(spark: SparkSession, tables_dir: str, run_dir: str | No
     state_path = f"{dirs.root}/totals"
 
     def show(batch: DataFrame) -> None:
-        if print_rows:
-            batch.select("is_insert", "ageRange", "total").show(print_rows, truncate=False)
+        if print_changes:
+            print_from_workers(batch.select("is_insert", "ageRange", "total"))
 
     if method == "state":
         changes = stream_count_changelog(
@@ -224,19 +229,19 @@ def stream_age_changelog(spark: SparkSession, tables_dir: str, run_dir: str | No
     elif method == "batches":
         def write_batches(batch: DataFrame, batch_id: int) -> None:
             # The batch feeds three plans (row windows, bucket offsets and
-            # totals); keep its parsed rows for the batch's duration only.
-            batch = batch.persist()
-            try:
-                prior = _totals_before(spark, state_path, batch_id)
-                changes = changelog.count_changelog(
-                    batch, "ageRange", "id", order,
-                    bucket=[F.col("modified_at"), F.col("file_name")], prior=prior)
-                write_batch_version(changes, batch_id, dirs.output)
-                totals = changelog.next_totals(batch, "ageRange", "id", prior)
-                write_batch_version(totals, batch_id, state_path)
-            finally:
-                batch.unpersist()
-            if print_rows:
+            # totals); its parsed rows are written once for all of them.
+            parsed = f"{dirs.root}/parsed"
+            write_batch_version(batch, batch_id, parsed)
+            batch = spark.read.schema(batch.schema).parquet(f"{parsed}/{BATCH_COL}={batch_id}")
+            prior = _totals_before(spark, state_path, batch_id)
+            changes = changelog.count_changelog(
+                batch, "ageRange", "id", order,
+                bucket=[F.col("modified_at"), F.col("file_name"), F.floor(F.col("line_no") / BUCKET_LINES)],
+                prior=prior)
+            write_batch_version(changes, batch_id, dirs.output)
+            totals = changelog.next_totals(batch, "ageRange", "id", prior)
+            write_batch_version(totals, batch_id, state_path)
+            if print_changes:
                 show(spark.read.parquet(f"{dirs.output}/{BATCH_COL}={batch_id}"))
         run_available(_start(records, dirs, "age_changelog", "append")
                       .foreachBatch(write_batches).start())

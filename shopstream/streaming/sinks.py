@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,18 +53,23 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def console_print(df: DataFrame, label: str | None = None, rows: int = 20,
-                  checkpoint: str | None = None) -> StreamingQuery:
-    """Print each micro-batch's rows to the driver's console, optionally
-    prefixed with a label column (the console sink shows ``rows`` rows per
-    batch)."""
-    out = df if label is None else df.select(F.lit(label).alias("label"), "*")
-    writer = (out.writeStream.format("console").option("numRows", str(rows))
-              .option("truncate", "false").trigger(availableNow=True))
+def print_from_workers(df: DataFrame, label: str | None = None) -> None:
+    """Print every row, each on the standard output of the worker that holds it."""
+    start = "" if label is None else f"{label}> "
+
+    def show(rows: Iterable[Row]) -> None:
+        for row in rows:
+            print(start + " | ".join("null" if value is None else str(value) for value in row), flush=True)
+
+    df.foreachPartition(show)
+
+
+def console_print(df: DataFrame, label: str | None = None, checkpoint: str | None = None) -> StreamingQuery:
+    """Print all rows of each micro-batch, after an optional label."""
+    writer = df.writeStream.foreachBatch(lambda batch, _: print_from_workers(batch, label)).trigger(availableNow=True)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
-    mode = "append" if not df.isStreaming or not _has_aggregate(df) else "update"
-    return writer.outputMode(mode).start()
+    return writer.outputMode("update" if _has_aggregate(df) else "append").start()
 
 
 def _has_aggregate(df: DataFrame) -> bool:

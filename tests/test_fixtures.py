@@ -105,18 +105,18 @@ ORDER_DDL = "seq bigint, feed string, ts timestamp, user bigint, product string,
 def test_order_union_golden(spark):
     # Made-up orders for the test.
     t = BASE
-    a = [(1, "A", t, 1, "beer", 3), (2, "A", t, 1, "diaper", 4), (3, "A", t, 3, "rubber", 2)]
-    b = [(4, "B", t, 2, "pen", 3), (5, "B", t, 2, "rubber", 3), (6, "B", t, 4, "beer", 1)]
+    a = [(1, "A", t, 21, "lamp", 5), (2, "A", t, 21, "kettle", 7), (3, "A", t, 23, "mug", 2)]
+    b = [(4, "B", t, 22, "chair", 6), (5, "B", t, 22, "mug", 2), (6, "B", t, 24, "lamp", 0)]
     from shopstream.sources.literal import literal_rows
     df = literal_rows(spark, a + b, ORDER_DDL)
     got = sorted((r.user, r.product, r.amount) for r in orders.order_union(df).collect())
-    assert got == [(1, "beer", 3), (1, "diaper", 4), (4, "beer", 1)]
+    assert got == [(21, "kettle", 7), (21, "lamp", 5), (24, "lamp", 0)]
     keep_a, keep_b = orders.large_a_small_b()
     two = orders.filtered_union(df.where("feed = 'A'"), df.where("feed = 'B'"), keep_a, keep_b)
     assert sorted(tuple(r) for r in two.collect()) == sorted(
         tuple(r) for r in orders.order_union(df).collect())
     docs = render.order_documents(orders.order_union(df)).orderBy("seq").collect()
-    assert docs[0].data == "1 | beer | 3" and docs[0].doc == '{"data":"1 | beer | 3"}'
+    assert docs[0].data == "21 | lamp | 5" and docs[0].doc == '{"data":"21 | lamp | 5"}'
 
 
 def test_delimited_text_writes_null(spark):
@@ -128,13 +128,13 @@ def test_delimited_text_writes_null(spark):
 
 def test_tumbling_max_keeps_first_user(spark):
     # Made-up orders for the test, all in one five-minute window.
-    rows = [(1, "beer", 6), (3, "diaper", 4), (4, "pen", 8), (2, "rubber", 3),
-            (5, "beer", 1), (6, "rubber", 2), (7, "beer", 9)]
+    rows = [(41, "lamp", 5), (43, "kettle", 2), (44, "mug", 7), (45, "lamp", 1), (46, "kettle", 6),
+            (47, "lamp", 8)]
     data = [(i, "A", BASE + dt.timedelta(seconds=i), u, p, a)
             for i, (u, p, a) in enumerate(rows)]
     got = {r.product: (r.user, r.amount)
            for r in windows.tumbling_product_max(spark.createDataFrame(data, ORDER_DDL)).collect()}
-    assert got == {"beer": (1, 9), "diaper": (3, 4), "pen": (4, 8), "rubber": (2, 3)}
+    assert got == {"lamp": (41, 8), "kettle": (43, 6), "mug": (44, 7)}
     docs = render.product_window_documents(
         windows.tumbling_product_max(spark.createDataFrame(data, ORDER_DDL)))
     assert dict(docs.dtypes)["amount"] == "string"
@@ -263,7 +263,7 @@ def test_window_id_sum_per_age_and_gender_keys(face):
 def test_literal_stream_replays_rows_in_order(spark, tmp_path):
     from shopstream.sources.literal import literal_stream
     # Made-up orders for the test.
-    rows = [(1, "beer", 3), (1, "diaper", 4), (3, "rubber", 2)]
+    rows = [(31, "lamp", 5), (32, "kettle", 7), (33, "mug", 2)]
     stream = literal_stream(spark, rows, "user bigint, product string, amount int",
                             str(tmp_path / "in"), rows_per_file=1)
     query = (stream.writeStream.format("memory").queryName("literal_orders")
@@ -273,6 +273,28 @@ def test_literal_stream_replays_rows_in_order(spark, tmp_path):
     assert got == sorted(rows) and len(query.recentProgress) >= 3
 
 
+def test_a_visitor_of_two_age_ranges_comes_and_goes_once(spark):
+    # Made-up sightings: one visitor, whose estimated age changes during the day.
+    minute = 60_000
+    day = 1772409600000
+    rows = [(7, "18-25", day + 60 * minute), (7, "26-35", day + 90 * minute), (7, "26-35", day + 200 * minute)]
+    face = spark.createDataFrame(rows, "visitorId bigint, ageRange string, enterTime bigint")
+    flow = {r.ageRange: (r.hour_start.hour, r.arrivals, r.departures) for r in visits.visitor_flow_by_hour(face).collect()}
+    assert flow == {"18-25": (1, 1, 0), "26-35": (3, 0, 1)}
+    stay, = visits.visitor_dwell_by_age(face).collect()
+    assert (stay.ageRange, stay.visitors, stay.mean_dwell_minutes) == ("18-25", 1, 140)
+
+
+def test_double_sums_keep_every_value(spark):
+    from shopstream.operators.ads import exact_double_sum
+    rows = [("tiny", 1e-12), ("tiny", 2e-12), ("huge", 1e19), ("huge", 1.0), ("inf", float("inf")),
+            ("nan", float("nan")), ("plain", 237.5), ("plain", 0.37), ("none", None)]
+    frame = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.s for r in frame.groupBy("k").agg(exact_double_sum("v").alias("s")).collect()}
+    assert got.pop("nan") != got.get("nan")
+    assert got == {"tiny": 3e-12, "huge": 1e19, "inf": float("inf"), "plain": 237.87, "none": None}
+
+
 def test_visitor_dwell_against_exact_values(spark, sf001):
     import duckdb
     from tests.compare import duck
@@ -281,10 +303,12 @@ def test_visitor_dwell_against_exact_values(spark, sf001):
            visits.visitor_dwell_by_age(read_table(spark, sf001, "face_sightings")).collect()}
     con = duck(sf001)
     rows = con.execute("""
-        WITH v AS (SELECT CAST(make_timestamp(enterTime * 1000) AS DATE) AS day, ageRange,
-                          visitorId, (max(enterTime) - min(enterTime)) / 60000.0 AS dwell
+        WITH s AS (SELECT ageRange, enterTime, max(enterTime) OVER v AS last,
+                          row_number() OVER (v ORDER BY enterTime, ageRange NULLS FIRST) AS nth,
+                          CAST(make_timestamp(enterTime * 1000) AS DATE) AS day
                    FROM face_sightings WHERE enterTime IS NOT NULL AND visitorId IS NOT NULL
-                   GROUP BY 1, 2, 3)
+                   WINDOW v AS (PARTITION BY CAST(make_timestamp(enterTime * 1000) AS DATE), visitorId)),
+             v AS (SELECT day, ageRange, (last - enterTime) / 60000.0 AS dwell FROM s WHERE nth = 1)
         SELECT day, ageRange, count(*), avg(dwell), list(dwell ORDER BY dwell)
         FROM v GROUP BY 1, 2""").fetchall()
     assert len(rows) == len(got)

@@ -1,6 +1,7 @@
 """Log-line parsing checked against a plain-Python reading of the line rules."""
 
 import json
+from decimal import Decimal
 import math
 import re
 
@@ -20,7 +21,7 @@ def brute_force(line, fields):
     if text in ("", "null"):
         return "empty", None
     try:
-        obj = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        obj = json.loads(text, parse_float=Decimal, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except ValueError:
         return "bad", None
     if not isinstance(obj, dict):
@@ -43,12 +44,14 @@ def brute_force(line, fields):
         elif kind == "double":
             if isinstance(v, bool):
                 return "bad", None
-            if isinstance(v, (int, float)) or (isinstance(v, str) and NUMBER.fullmatch(v)):
+            if isinstance(v, (int, Decimal)) or (isinstance(v, str) and NUMBER.fullmatch(v)):
                 rec[name] = float(v)
             else:
                 return "bad", None
         else:
-            rec[name] = v if isinstance(v, str) else json.dumps(v)
+            if isinstance(v, (bool, list, dict)):
+                return "bad", None
+            rec[name] = str(v)
     return "record", rec
 
 
@@ -79,6 +82,8 @@ HAND_MADE = [
     "{bad", '{"ID":3}', '[{"id":5}]', '{"id":6} trailing', '{"id":1.0}',
     '{"id":99999999999999999999}', '{"gender":"\\u3000x"}', '{"id":"n/a"}',
     '{"id":-5}', '{"id":"-5"}', '{"visitorId":-7,"id":"8"}', '{"enterTime":"0012"}', '{"id":null,"visitorId":"7"}\r',
+    "{'id':5}", '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":6} x}', '{"id":"5\\n"}', '{"gender":true}',
+    '{"gender":[1]}', '{"gender":{"a":1}}', '{"gender":NaN}', '{"gender":1.5}', '{"gender":""}', '{"id":true}',
     '"text"', "123", "[]", '{"ageRange":" 18-25\\t"}',
 ]
 

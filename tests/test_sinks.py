@@ -10,7 +10,6 @@ from shopstream.plans import logs, reports
 from shopstream.sinks import jdbc, text
 from shopstream.sinks.index import (
     BulkIndexError,
-    FolderTransport,
     IndexSettings,
     deliver,
     Action,
@@ -18,6 +17,7 @@ from shopstream.sinks.index import (
     read_folder_index,
 )
 from shopstream.sources.tables import read_table
+from tests.transports import PickyTransport
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -92,19 +92,17 @@ def test_visitor_upsert_keeps_text_days_and_other_rows(spark, sf001, scratch):
 
 def test_delivery_resends_overloaded_documents(tmp_path):
     # Made-up documents for the test.
-    transport = FolderTransport(str(tmp_path), overload_first={"a": 2, "c": 1})
+    transport = PickyTransport(str(tmp_path), overload_first={"a": 2, "c": 1})
     actions = [Action("idx", {"v": i}, doc_id=k) for i, k in enumerate("abcd")]
     assert deliver(actions, transport, flush_size=2, max_retries=3, backoff_seconds=0) == 4
-    transport.close()
-    with open(next((tmp_path / "idx").iterdir())) as f:
-        assert len(f.readlines()) == 4
+    assert sorted(transport.held) == ["a", "b", "c", "d"]
 
 
 def test_delivery_gives_up_after_retries_and_fails_on_errors(tmp_path):
-    stubborn = FolderTransport(str(tmp_path), overload_first={"a": 10})
+    stubborn = PickyTransport(str(tmp_path), overload_first={"a": 10})
     with pytest.raises(BulkIndexError, match="overload"):
         deliver([Action("idx", {}, doc_id="a")], stubborn, max_retries=2, backoff_seconds=0)
-    broken = FolderTransport(str(tmp_path), fail_ids=frozenset({"b"}))
+    broken = PickyTransport(str(tmp_path), fail_ids=frozenset({"b"}))
     with pytest.raises(BulkIndexError, match="400"):
         deliver([Action("idx", {}, doc_id="b")], broken, backoff_seconds=0)
 
@@ -113,12 +111,12 @@ def test_index_documents_from_spark_replay_overwrites(spark, sf001, scratch):
     from shopstream.plans.orders import order_documents
     docs = order_documents(spark, sf001).select(F.col("seq").cast("string").alias("doc_id"),
                                                 "data")
-    settings = IndexSettings(FolderTransport(scratch, overload_first={"0": 1}), flush_size=50,
+    settings = IndexSettings(PickyTransport("file://" + scratch, overload_first={"0": 1}), flush_size=50,
                              backoff_seconds=0)
     for version in (1, 2):
         index_documents(docs, settings, ["data"], index="orders", id_col="doc_id",
                         version=version)
-    held = read_folder_index(spark, scratch, "orders", "data STRING")
+    held = read_folder_index(spark, "file://" + scratch, "orders", "data STRING")
     assert held.count() == docs.select("doc_id").distinct().count()
     assert sorted(map(tuple, held.collect())) == sorted(map(tuple, docs.distinct().collect()))
 
@@ -139,11 +137,25 @@ def test_versioned_loads_keep_null_days_and_newest_load(spark, scratch):
     schema = T.StructType([T.StructField("day", T.StringType()),
                            T.StructField("n", T.LongType())])
     path = os.path.join(scratch, "t")
-    append_load(spark, spark.createDataFrame([("20260301", 1), (None, 2), ("20260302", 3)],
-                                             schema), path, "day")
+    first = [("20260301", 1), (None, 2), ("20260302", 3), ("2026/03/01", 4), ("2026-03-02 10:00", 5), ("", 6),
+             ("none", 7), ("20260305", 8)]
+    append_load(spark, spark.createDataFrame(first, schema), path, "day")
     append_load(spark, spark.createDataFrame([("20260302", 30)], schema), path, "day")
-    got = sorted(map(tuple, read_latest_loads(spark, path, "day", schema).collect()), key=str)
-    assert got == sorted([("20260301", 1), (None, 2), ("20260302", 30)], key=str)
+    append_load(spark, spark.createDataFrame([], schema), path, "day", days=("20260305",))
+    got = sorted(map(tuple, read_latest_loads(spark, path, schema).collect()), key=str)
+    assert got == sorted([*first[:2], ("20260302", 30), *first[3:7]], key=str)
+
+
+def test_a_report_without_rows_empties_its_day(spark, sf001, scratch):
+    os.makedirs(os.path.join(scratch, "tables"))
+    for name in ("face_sightings", "people_report"):
+        read_table(spark, sf001, name).where("people_number is not null" if name == "people_report" else "false"
+                                             ).write.parquet(os.path.join(scratch, "tables", f"{name}.parquet"))
+    old = read_table(spark, sf001, "people_report")
+    day = old.agg(F.max("year_month_day")).first()[0]
+    merged = reports.visitor_report_upsert(spark, os.path.join(scratch, "tables"),
+                                           as_of=f"{day[:4]}-{day[4:6]}-{day[6:]}T10:00:00")
+    assert merged.count() == old.where(F.col("year_month_day") != day).count() < old.count()
 
 
 class _FakeReply:
@@ -162,6 +174,29 @@ class _FakeReply:
         return False
 
 
+def test_http_transport_resends_refused_requests_and_counts_answers(monkeypatch):
+    import urllib.error
+    import urllib.request
+
+    from shopstream.sinks.index import HttpBulkTransport
+    # Made-up answers for the test: overload of the whole request, then one
+    # newer version and one new document, then an answer that lacks a document.
+    answers = [429, [409, 201], [201]]
+
+    def fake_urlopen(request, timeout):
+        answer = answers.pop(0)
+        if isinstance(answer, int):
+            raise urllib.error.HTTPError(request.full_url, answer, "overload", None, None)
+        return _FakeReply(answer)
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    transport = HttpBulkTransport(["http://up:9200"])
+    actions = [Action("orders", {}, doc_id=n, version=1) for n in "ab"]
+    assert deliver(actions, transport, flush_size=2, backoff_seconds=0) == 2
+    with pytest.raises(BulkIndexError, match="2 documents sent, 1 answered"):
+        deliver(actions, transport, flush_size=2, backoff_seconds=0)
+
+
 def test_http_transport_frames_bulk_requests(monkeypatch):
     import urllib.request
 
