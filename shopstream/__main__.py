@@ -51,15 +51,17 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.tables:
         parser.error("give a known job and --tables")
-    from shopstream.session import build_session
-    spark = build_session(args.master)
     fn = jobs[args.job]
     kwargs = {}
     params = inspect.signature(fn).parameters
     for option, name in ((args.as_of, "as_of"), (args.run_dir, "run_dir"),
                          (args.log_folder, "log_folder")):
-        if option and name in params:
+        if option and name not in params:
+            parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
+        if option:
             kwargs[name] = option
+    from shopstream.session import build_session
+    spark = build_session(args.master)
     result = fn(spark, args.tables, **kwargs)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
