@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstream.llm.rows import without_rows
 from shopstream.llm.staging import staged
 from shopstream.llm.words import alphanumeric_words, run_codes, word_codes
 from shopstream.session import ship_package
@@ -143,7 +144,8 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``.  One row for each row of ``docs``: ``doc_id``, ``n_words``,
     ``n_hit`` (words inside any occurrence of a window), ``items`` (the ids, as
-    text, in order) and ``contaminated`` (at least 5% of its words are hit).
+    text, in order), ``contaminated`` (at least 5% of its words are hit) and
+    ``text_key``, a hash of the text that tells rows with one id apart.
     Null texts have no words; items without an id hit words but are not listed.
     """
     ship_package(docs.sparkSession)
@@ -179,7 +181,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     hit = F.coalesce("n_hit", F.lit(0))
     return (rows.join(per_doc, rows.doc_id.eqNullSafe(F.col("hit_id"))
                       & (rows.text_key == F.col("hit_key")), "left")
-            .select("doc_id", "n_words", hit.alias("n_hit"),
+            .select("doc_id", "text_key", "n_words", hit.alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                     ((hit > 0) & (WORDS_PER_HIT * hit >= F.col("n_words"))).alias("contaminated")))
 
@@ -194,5 +196,4 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the contaminated ones."""
-    found = contamination(docs, items).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return without_rows(docs, contamination(docs, items).where("contaminated"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
+from shopstream.llm.rows import rows_of, without_rows
 from shopstream.llm.staging import staged
 from shopstream.session import ship_package
 from shopstream.sources.tables import read_table
@@ -57,18 +58,20 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a BIGINT) of every row."""
+    """``doc_id``, ``text_key`` (a hash) and ``fingerprint`` (64 bits as a BIGINT) of every row."""
     ship_package(docs.sparkSession)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(text.as_py(), shingle_words) for text in batch["text"]],
                             np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_key"], pa.array(bits.view(np.int64))],
+                ["doc_id", "text_key", "fingerprint"])
 
-    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-            .mapInArrow(hashed, "doc_id bigint, fingerprint bigint"))
+    return (docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"),
+                        F.col("text").cast("string"))
+            .mapInArrow(hashed, "doc_id bigint, text_key bigint, fingerprint bigint"))
 
 
 def index_positions() -> list[tuple[int, int, int]]:
@@ -160,17 +163,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Documents whose fingerprints differ in at most ``max_distance`` bits are
     linked; ``component_id`` is the smallest ``doc_id`` reachable over links.
     Texts without words have fingerprint 0 and are linked like any other.
-    Rows that repeat a ``doc_id`` are answered each on its own.
+    Rows that repeat a ``doc_id`` are answered each on its own.  ``text_key``
+    and ``is_first`` mark the row that stands for its group: the one with the
+    smallest ``doc_id``, then text hash; exact repeats of it are marked too.
     """
     rows = staged(fingerprints(docs, shingle_words), "fingerprints")
-    firsts = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "first-copies")
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+    firsts = staged(rows.groupBy("fingerprint").agg(F.min(row).alias("first")), "first-copies")
     roots = connected_components(similar_fingerprints(firsts.select("fingerprint"), max_distance))
     linked = staged(roots.join(firsts, roots.node == firsts.fingerprint), "linked")
     least = linked.groupBy("root").agg(F.min("first").alias("least"))
     labels = linked.join(least, "root").select("fingerprint", "least")
     named = firsts.join(labels, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least", "first").alias("component_id"))
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        "fingerprint", F.coalesce("least", "first").alias("least"))
+    return rows.join(named, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("least.doc_id").alias("component_id"), "text_key",
+        (row == F.col("least")).alias("is_first"))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,6 +190,9 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                      max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with only the first document of each near-duplicate group."""
-    copies = near_duplicates(docs, shingle_words, max_distance).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with only the first document of each near-duplicate group, once."""
+    found = staged(near_duplicates(docs, shingle_words, max_distance)
+                   .groupBy("doc_id", "text_key", "is_first").agg(F.count("*").alias("copies")), "groups")
+    repeated = found.where("is_first and copies > 1")
+    once = without_rows(docs, found.where("not is_first or copies > 1"))
+    return once.union(rows_of(docs, repeated).dropDuplicates(["doc_id", "text"]))

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,6 +194,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those scored one half or more by a model learned from ``labels``."""
-    toxic = toxicity_scores(docs, fit_toxicity(docs, labels.where(~held_out()))).where("score >= 0.5")
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those scored one half or more by a model learned from ``labels``.
+
+    Each row is judged by its own text, also where ids are missing or repeat.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, labels.where(~held_out())))
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([sent.value.score(text) for text in texts], dtype=float)
+
+    return docs.where(score(F.coalesce("text", F.lit(""))) < 0.5)

@@ -89,3 +89,14 @@ def test_fingerprints_of_odd_texts():
 
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_one_row_stays_where_ids_are_missing_or_repeat(spark):
+    rng = random.Random(6)
+    texts = [sentence(rng, 60) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (2, texts[1]), (None, texts[1]), (None, texts[2]),
+            (None, texts[2]), (None, texts[3]), (1, texts[3])]
+    kept = keep_one_of_each(documents(spark, rows)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept if r.text != texts[2]) == sorted(
+        [(texts[0], 1), (texts[1], 2), (texts[3], 1)])
+    assert [r.doc_id for r in kept if r.text == texts[2]] == [None]
