@@ -107,3 +107,9 @@ def delimited_text(cols: Sequence[Column | str], sep: str = " | ") -> Column:
     Plain ``concat_ws`` would silently drop null values instead.
     """
     return F.concat_ws(sep, *[_as_text(c) for c in cols])
+
+
+def stripped(col: Column | str) -> Column:
+    """The text without Unicode white space at either end."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")

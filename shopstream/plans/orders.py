@@ -40,6 +40,10 @@ def product_window_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return render.product_window_documents(maxima)
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.products_bought_together(read_table(spark, tables_dir, ORDERS))
+
+
 def sliding_key_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.sliding_key_sum(read_table(spark, tables_dir, TICKS))
 

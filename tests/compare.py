@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["face_sightings", "face_log_lines", "ad_plays", "ad_log_lines", "shop_orders",
-          "keyed_ticks", "age_report", "people_report"]
+          "keyed_ticks", "age_report", "people_report", "sighting_cameras", "camera_sites"]
 
 
 def data_dir(scale: str) -> str:
