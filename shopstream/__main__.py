@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from shopstream.plans import ads, face, logs, orders, reports
+from shopstream.plans import ads, face, logs, orders, reports, sites
 from shopstream.streaming import jobs as streams
 
-MODULES = [face, ads, orders, reports, logs, streams]
+MODULES = [face, ads, orders, reports, sites, logs, streams]
 
 
 def available_jobs() -> dict[str, object]:

@@ -12,7 +12,7 @@ key), which spills instead of holding a per-group set in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import has_visible_text, hour_of
@@ -366,3 +366,49 @@ SELECT day, count(*) AS visitors, count(*) FILTER (WHERE ranges > 1) AS crossove
        count(*) FILTER (WHERE ranges > 1) / count(*) AS share
 FROM v GROUP BY day
 """
+
+
+def sighting_blocks(face: DataFrame, gap_ms: int) -> DataFrame:
+    """First and last ``enterTime`` and number of sightings per visitor and block of ``gap_ms``.
+
+    Sightings in one block are less than the gap apart, so they belong to one
+    visit.  However often a visitor is seen, a block is one row, and blocks of
+    separate parts of the input add up (:func:`merged_blocks`).  Rows without a
+    visitor or a time are left out.
+    """
+    known = face.where(F.col("visitorId").isNotNull() & F.col("enterTime").isNotNull())
+    block = F.col("enterTime") - F.pmod("enterTime", F.lit(gap_ms))
+    return known.groupBy("visitorId", block.alias("block")).agg(
+        F.min("enterTime").alias("first"), F.max("enterTime").alias("last"),
+        F.count(F.lit(1)).alias("sightings"))
+
+
+def merged_blocks(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("visitorId", "block").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("sightings").alias("sightings"))
+
+
+def visits_of_blocks(blocks: DataFrame, gap_ms: int) -> DataFrame:
+    """Visits from merged blocks: neighbours at most ``gap_ms`` apart are one visit."""
+    in_order = Window.partitionBy("visitorId").orderBy("block")
+    pause = F.col("first") - F.lag("last").over(in_order)
+    return (blocks.withColumn("opens", F.when(pause <= gap_ms, 0).otherwise(1))
+            .withColumn("visit", F.sum("opens").over(in_order))
+            .groupBy("visitorId", "visit")
+            .agg(epoch_millis_to_timestamp(F.min("first")).alias("visit_start"),
+                 epoch_millis_to_timestamp(F.max("last")).alias("visit_end"),
+                 F.sum("sightings").alias("sightings"))
+            .drop("visit"))
+
+
+VISIT_SESSIONS_SQL = """
+WITH seen AS (SELECT DISTINCT seq, visitorId, enterTime FROM face_sightings
+              WHERE visitorId IS NOT NULL AND enterTime IS NOT NULL),
+paused AS (SELECT *, CASE WHEN enterTime - lag(enterTime) OVER (PARTITION BY visitorId ORDER BY enterTime, seq)
+                               <= 1800000 THEN 0 ELSE 1 END AS opens FROM seen),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY visitorId ORDER BY enterTime, seq
+                                        ROWS UNBOUNDED PRECEDING) AS visit FROM paused)
+SELECT visitorId, make_timestamp(min(enterTime) * 1000) AS visit_start,
+       make_timestamp(max(enterTime) * 1000) AS visit_end, count(*) AS sightings
+FROM numbered GROUP BY visitorId, visit
+"""

@@ -213,6 +213,29 @@ def age_report_jdbc(spark: SparkSession, tables_dir: str,
     return jdbc.read_rows(spark, url, table, user, password, driver)
 
 
+def age_report_backfill(spark: SparkSession, tables_dir: str,
+                        as_of: dt.datetime | str | None = None, url: str | None = None,
+                        table: str = "age_report", batch_size: int = 5000,
+                        user: str | None = None, password: str | None = None,
+                        driver: str | None = None, log_folder: str | None = None,
+                        out_path: str | None = None) -> DataFrame:
+    """Rebuild the age report of every day found in face logs and replace those days.
+
+    The logs are parsed into a table at ``out_path``, bad lines beside the
+    records with file name and line number.  All days change in one database
+    transaction; other days keep their rows.  Without ``url`` the report table
+    starts as a copy of ``age_report``.  Returns the whole table.
+    """
+    if url is None:
+        url, driver = local_report_database(), DERBY_DRIVER
+        existing = read_table(spark, tables_dir, "age_report").to(reports.AGE_REPORT_SCHEMA)
+        jdbc.append_rows(existing, url, table, batch_size, driver=driver)
+    records = face_log_ingest(spark, tables_dir, out_path, log_folder)
+    jdbc.replace_day(spark, reports.age_report_days(records, as_of), url, table, "date",
+                     batch_size=batch_size, user=user, password=password, driver=driver)
+    return jdbc.read_rows(spark, url, table, user, password, driver).to(reports.AGE_REPORT_SCHEMA)
+
+
 def visitor_report_jdbc(spark: SparkSession, tables_dir: str,
                         as_of: dt.datetime | str | None = None, url: str | None = None,
                         table: str = "people_report", batch_size: int = 1000,

@@ -36,13 +36,15 @@ from shopstream.session import new_run_dir
 from shopstream.sinks.index import FolderTransport, IndexSettings, index_documents, read_folder_index
 from shopstream.sources.logs import BAD, FACE_LOG, STATUS, classify_log_lines, log_records, read_log_folder
 from shopstream.sources.tables import stream_table
-from shopstream.streaming.changelog import stream_count_changelog
 from shopstream.streaming.sinks import (
     BATCH_COL,
-    latest_per_key,
+    SNAPSHOT_EVERY,
+    batch_ids,
+    merged_table,
+    merging_writer,
+    newest_per_key,
     print_from_workers,
     run_available,
-    upsert_writer,
     write_batch_version,
 )
 
@@ -75,8 +77,11 @@ def _start(df: DataFrame, dirs: RunDirs, name: str, mode: str = "update"):
             .trigger(availableNow=True))
 
 
-def _upsert(df: DataFrame, dirs: RunDirs, name: str) -> None:
-    run_available(_start(df, dirs, name).foreachBatch(upsert_writer(dirs.output)).start())
+def _upsert(df: DataFrame, dirs: RunDirs, name: str, keys: list[str]) -> DataFrame:
+    """Run the aggregate ``df`` over the available input; its current row per key."""
+    newest = newest_per_key(keys, df.columns)
+    run_available(_start(df, dirs, name).foreachBatch(merging_writer(dirs.output, newest)).start())
+    return merged_table(df.sparkSession, dirs.output, newest)
 
 
 # -- ingestion ---------------------------------------------------------------
@@ -111,8 +116,7 @@ def stream_running_count_by_age(spark: SparkSession, tables_dir: str,
     face = stream_table(spark, tables_dir, "face_sightings", FACE_SIGHTING_FIELDS,
                         max_files_per_trigger)
     counts = spark.sql(RUNNING_COUNT_QUERY, face=face)
-    _upsert(counts, dirs, "running_count_by_age")
-    return latest_per_key(spark, dirs.output, ["ageRange"], ["ageRange", "total"])
+    return _upsert(counts, dirs, "running_count_by_age", ["ageRange"])
 
 
 # SQL over a streaming table: Catalyst plans it as an incremental aggregate.
@@ -130,8 +134,7 @@ def stream_ad_totals(spark: SparkSession, tables_dir: str, run_dir: str | None =
     dirs = RunDirs(spark, "stream_ad_totals", run_dir)
     plays = stream_table(spark, tables_dir, "ad_plays", AD_PLAY_FIELDS, max_files_per_trigger)
     totals = ads.ad_totals(plays)
-    _upsert(totals, dirs, "ad_totals")
-    return latest_per_key(spark, dirs.output, AD_TOTAL_KEYS, totals.columns)
+    return _upsert(totals, dirs, "ad_totals", AD_TOTAL_KEYS)
 
 
 def stream_visits_by_age_window(spark: SparkSession, tables_dir: str,
@@ -153,8 +156,7 @@ def stream_visits_by_age_window(spark: SparkSession, tables_dir: str,
     if watermark:
         face = windows.with_sighting_time(face).withWatermark("sighted_at", watermark)
     counts = windows.tumbling_visits_by_age(face, size)
-    _upsert(counts, dirs, "visits_by_age_window")
-    return latest_per_key(spark, dirs.output, ["window_start", "ageRange"], counts.columns)
+    return _upsert(counts, dirs, "visits_by_age_window", ["window_start", "ageRange"])
 
 
 def stream_hourly_unique_visitors(spark: SparkSession, tables_dir: str,
@@ -181,30 +183,49 @@ def stream_hourly_unique_visitors(spark: SparkSession, tables_dir: str,
               .select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"),
                       "ageRange", "visits", "unique_visitors"))
-    _upsert(counts, dirs, "hourly_unique_visitors")
-    return latest_per_key(spark, dirs.output, ["window_start", "ageRange"], counts.columns)
+    return _upsert(counts, dirs, "hourly_unique_visitors", ["window_start", "ageRange"])
+
+
+# -- visits ------------------------------------------------------------------
+
+def stream_visit_sessions(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                          max_files_per_trigger: int | None = None, gap_minutes: int = 30,
+                          snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Visits of known visitors: sightings at most ``gap_minutes`` apart are one stay.
+
+    Each micro-batch adds its new sightings, joined into blocks shorter than
+    the gap; visits are formed when the table is read.  So a sighting that
+    arrives late, by whatever time, still extends a visit or joins two.
+    Redelivered records count once: Spark's state remembers every ``seq``, on
+    disk, for as long as the checkpoint is used.
+    """
+    dirs = RunDirs(spark, "stream_visit_sessions", run_dir)
+    gap_ms = gap_minutes * 60_000
+    face = stream_table(spark, tables_dir, "face_sightings", FACE_SIGHTING_FIELDS, max_files_per_trigger)
+    sightings = (face.where(F.col("visitorId").isNotNull() & F.col("enterTime").isNotNull())
+                 .select("seq", "visitorId", "enterTime").dropDuplicates(["seq"]))
+    add = merging_writer(dirs.output, visits.merged_blocks, snapshot_every)
+    run_available(_start(sightings, dirs, "visit_sessions", "append")
+                  .foreachBatch(lambda batch, n: add(visits.sighting_blocks(batch, gap_ms), n)).start())
+    return visits.visits_of_blocks(merged_table(spark, dirs.output, visits.merged_blocks), gap_ms)
 
 
 # -- changelog ---------------------------------------------------------------
 
 def stream_age_changelog(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         log_folder: str | None = None, print_changes: bool = True,
-                         method: str = "batches") -> DataFrame:
+                         log_folder: str | None = None, print_changes: bool = True) -> DataFrame:
     """Changelog of identified face records per age range, with retractions.
 
     Records are taken in (modified_at, file_name, line_no) order.
 
-    ``method="batches"`` (default) runs the distributed changelog of
-    :mod:`shopstream.operators.changelog` on each micro-batch, continuing
-    from a per-key totals table written after every batch (``_batch=<id>``
-    folders, overwritten when a batch is replayed).  No key is ever gathered
-    into one task, however hot.  ``method="state"`` keeps the totals in
-    Spark's state store through a pandas state function instead, which
-    handles each key's rows of a micro-batch in one task.
+    Each micro-batch runs the distributed changelog of
+    :mod:`shopstream.operators.changelog`, continuing from a per-key totals
+    table written after every batch.  No key is ever gathered into one task,
+    however hot.
 
-    Each batch's changes are written to the output (replay-safe) and the
-    all of them printed with their flags, each by the worker that holds it.
+    Each batch's changes are written to the output (replay-safe) and all of
+    them printed with their flags, each by the worker that holds it.
     """
     dirs = RunDirs(spark, "stream_age_changelog", run_dir)
     lines = _face_lines(spark, tables_dir, log_folder, max_files_per_trigger)
@@ -212,55 +233,32 @@ def stream_age_changelog(spark: SparkSession, tables_dir: str, run_dir: str | No
     order = ["modified_at", "file_name", "line_no"]
     state_path = f"{dirs.root}/totals"
 
-    def show(batch: DataFrame) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds three plans (row windows, bucket offsets and
+        # totals); its parsed rows are written once for all of them.
+        parsed = f"{dirs.root}/parsed"
+        write_batch_version(batch, batch_id, parsed)
+        batch = spark.read.schema(batch.schema).parquet(f"{parsed}/{BATCH_COL}={batch_id}")
+        prior = _totals_before(spark, state_path, batch_id)
+        changes = changelog.count_changelog(
+            batch, "ageRange", "id", order,
+            bucket=[F.col("modified_at"), F.col("file_name"), F.floor(F.col("line_no") / BUCKET_LINES)],
+            prior=prior)
+        write_batch_version(changes, batch_id, dirs.output)
+        totals = changelog.next_totals(batch, "ageRange", "id", prior)
+        write_batch_version(totals, batch_id, state_path)
         if print_changes:
-            print_from_workers(batch.select("is_insert", "ageRange", "total"))
-
-    if method == "state":
-        changes = stream_count_changelog(
-            records, "ageRange", "id", order,
-            "modified_at TIMESTAMP, file_name STRING, line_no BIGINT")
-
-        def write_state(batch: DataFrame, batch_id: int) -> None:
-            write_batch_version(batch, batch_id, dirs.output)
-            show(batch)
-        run_available(_start(changes, dirs, "age_changelog", "append")
-                      .foreachBatch(write_state).start())
-    elif method == "batches":
-        def write_batches(batch: DataFrame, batch_id: int) -> None:
-            # The batch feeds three plans (row windows, bucket offsets and
-            # totals); its parsed rows are written once for all of them.
-            parsed = f"{dirs.root}/parsed"
-            write_batch_version(batch, batch_id, parsed)
-            batch = spark.read.schema(batch.schema).parquet(f"{parsed}/{BATCH_COL}={batch_id}")
-            prior = _totals_before(spark, state_path, batch_id)
-            changes = changelog.count_changelog(
-                batch, "ageRange", "id", order,
-                bucket=[F.col("modified_at"), F.col("file_name"), F.floor(F.col("line_no") / BUCKET_LINES)],
-                prior=prior)
-            write_batch_version(changes, batch_id, dirs.output)
-            totals = changelog.next_totals(batch, "ageRange", "id", prior)
-            write_batch_version(totals, batch_id, state_path)
-            if print_changes:
-                show(spark.read.parquet(f"{dirs.output}/{BATCH_COL}={batch_id}"))
-        run_available(_start(records, dirs, "age_changelog", "append")
-                      .foreachBatch(write_batches).start())
-    else:
-        raise ValueError("method must be 'batches' or 'state'")
+            written = spark.read.parquet(f"{dirs.output}/{BATCH_COL}={batch_id}")
+            print_from_workers(written.select("is_insert", "ageRange", "total"))
+
+    run_available(_start(records, dirs, "age_changelog", "append").foreachBatch(write).start())
     return (spark.read.parquet(dirs.output)
             .select("file_name", "line_no", "is_insert", "ageRange", "total"))
 
 
 def _totals_before(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
     """Totals written by the newest batch before ``batch_id``, if any."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state_path)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-           if st.getPath().getName().startswith(f"{BATCH_COL}=")]
-    earlier = [i for i in ids if i < batch_id]
+    earlier = [i for i in batch_ids(spark, state_path) if i < batch_id]
     if not earlier:
         return None
     return spark.read.parquet(f"{state_path}/{BATCH_COL}={max(earlier)}")
@@ -456,9 +454,10 @@ def generated_sliding_sums(spark: SparkSession, run_dir: str | None = None,
         (F.col("value") % keys + 1).alias("key"),
         F.lit(1).cast("bigint").alias("value"))
     sums = windows.sliding_key_sum(ticks)
+    newest = newest_per_key(["window_start", "key"], sums.columns)
     query = (sums.writeStream.queryName("generated_sliding_sums").outputMode("update")
              .option("checkpointLocation", dirs.checkpoint)
-             .foreachBatch(upsert_writer(dirs.output))
+             .foreachBatch(merging_writer(dirs.output, newest))
              .trigger(processingTime="0 seconds").start())
     try:
         while True:
@@ -471,7 +470,7 @@ def generated_sliding_sums(spark: SparkSession, run_dir: str | None = None,
         query.stop()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
-    return latest_per_key(spark, dirs.output, ["window_start", "key"], sums.columns)
+    return merged_table(spark, dirs.output, newest)
 
 
 # Expected result of one run over input that arrives in a single micro-batch

@@ -12,6 +12,12 @@ from shopstream.sinks.tables import publish_once
 
 BATCH_COL = "_batch"
 
+#: Micro-batches after which a table's current rows are written together, so
+#: that readers do not go through its whole history.
+SNAPSHOT_EVERY = 50
+
+Merge = Callable[[DataFrame], DataFrame]
+
 
 def write_batch_version(batch: DataFrame, batch_id: int, path: str) -> bool:
     """Publish one micro-batch's rows as the folder ``<path>/_batch=<id>``.
@@ -24,23 +30,58 @@ def write_batch_version(batch: DataFrame, batch_id: int, path: str) -> bool:
     return publish_once(batch.sparkSession, batch, f"{path}/{BATCH_COL}={batch_id}")
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str],
-                   columns: list[str]) -> DataFrame:
-    """The current table: per key, the row of the newest batch that changed it.
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the micro-batches published below ``path``, from the folder listing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{BATCH_COL}="))
+
+
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def merged_table(spark: SparkSession, path: str, merge: Merge) -> DataFrame:
+    """``merge`` of all rows published below ``path``.
+
+    Only the newest snapshot and the batches after it are read.  ``merge`` must
+    give the same result over its own result and later rows as over all rows.
+    """
+    changes = spark.read.parquet(path)
+    snapshots = batch_ids(spark, _snapshots(path))
+    if not snapshots:
+        return merge(changes)
+    newest = snapshots[-1]
+    before = spark.read.parquet(f"{_snapshots(path)}/{BATCH_COL}={newest}").withColumn(BATCH_COL, F.lit(newest))
+    return merge(before.unionByName(changes.where(F.col(BATCH_COL) > newest)))
+
+
+def newest_per_key(keys: list[str], columns: list[str]) -> Merge:
+    """Per key, the row of the newest batch that changed it.
 
     A ``max_by`` partial aggregate; null key values group together as keys.
     """
-    versions = spark.read.parquet(path)
     rest = [c for c in columns if c not in keys]
-    newest = F.max_by(F.struct(*rest), F.col(BATCH_COL)).alias("_row")
-    return (versions.groupBy(*keys).agg(newest)
-            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
-            .select(*columns))
+
+    def merge(versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rest), F.col(BATCH_COL)).alias("_row")
+        return (versions.groupBy(*keys).agg(newest)
+                .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+                .select(*columns))
+    return merge
 
 
-def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
+def merging_writer(path: str, merge: Merge, snapshot_every: int = SNAPSHOT_EVERY
+                   ) -> Callable[[DataFrame, int], None]:
+    """Publish each micro-batch, and the merged table after every ``snapshot_every`` of them."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         write_batch_version(batch, batch_id, path)
+        if batch_id % snapshot_every == snapshot_every - 1:
+            write_batch_version(merged_table(spark, path, merge), batch_id, _snapshots(path))
     return write
 
 

@@ -16,6 +16,7 @@ from shopstream.sinks.index import (
     index_documents,
     read_folder_index,
 )
+from shopstream.sources.logs import FACE_LOG, log_records
 from shopstream.sources.tables import read_table
 from tests.transports import PickyTransport
 
@@ -51,6 +52,25 @@ def test_jdbc_append_twice_inserts_twice(spark, sf001):
     assert row.date == "20260330" and row.add_time == 1774918800000
 
 
+def test_backfill_replaces_the_days_it_finds(spark, sf001):
+    as_of = "2026-03-31T01:00:00"
+    found = log_records(read_table(spark, sf001, "face_log_lines"), FACE_LOG).where("enterTime is not null")
+    groups = found.select(F.date_format(F.timestamp_millis("enterTime"), "yyyyMMdd").alias("date"),
+                          "ageRange", F.coalesce(F.col("visitorId").cast("string"), F.lit("none")).alias("who"))
+    want = sorted(str(tuple(row)) for row in groups.groupBy("date", "ageRange").agg(
+        F.count("*").cast("int"), F.count_distinct("who").cast("int"), F.lit(1774918800000)).collect())
+    days = [row.date for row in groups.select("date").distinct().collect()]
+    before = read_table(spark, sf001, "age_report")
+    url = logs.local_report_database()
+    jdbc.append_rows(before, url, "age_report", driver=DERBY)
+    for _ in range(2):
+        table = logs.age_report_backfill(spark, sf001, as_of=as_of, url=url, driver=DERBY)
+        rows = [tuple(row) for row in table.collect()]
+        assert sorted(str(row) for row in rows if row[0] in days) == want
+        assert sorted(str(row) for row in rows if row[0] not in days) == sorted(
+            str(tuple(row)) for row in before.collect() if row.date not in days)
+
+
 def test_jdbc_replace_day_is_idempotent(spark, sf001):
     url = logs.local_report_database()
     existing = read_table(spark, sf001, "people_report")
