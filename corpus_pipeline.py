@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, the documents its predecessor kept
 and the folder of tables, and returns documents with the same columns; the last
-one returns their places in packed sequences.
+one returns their token ids, packed into training sequences.
 """
 
 from __future__ import annotations

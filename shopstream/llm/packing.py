@@ -43,12 +43,16 @@ ENDS = ".,;:!?"
 #: Letters and digits below this code point keep their class in lower case.
 STABLE_LETTERS = "\u0100"
 
-#: Rows ranked together; see :func:`pack`.
-RANK_BLOCK_ROWS = 100_000
+#: Rows ranked together; see :func:`pack`.  Rows carry up to ``CAPACITY`` ids
+#: (16 KiB), so a block sorts 330 MB at most.
+RANK_BLOCK_ROWS = 20_000
 
 #: Plan rows that may be broadcast (48 bytes each).
 BROADCAST_PLAN_ROWS = 200_000
 
+#: Ids passed on from Python at once, in bytes.
+BATCH_BYTES = 4 << 20
+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -121,22 +125,30 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     """
     ship_package(docs.sparkSession)
 
+    def made(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, kinds)],
+            ["doc_id", "piece", "start", "length", "ids"])
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_file)
         end = END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
         step = capacity * ID_BYTES
         for batch in batches:
             rows: list[tuple] = []
+            size = 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = tokenizer.ids(text.as_py() or "") + end
                 rows += [(doc_id, at // step, at // ID_BYTES, len(part) // ID_BYTES, part)
                          for at in range(0, len(ids), step)
                          for part in (ids[at:at + step],)]
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)],
-                ["doc_id", "piece", "start", "length", "ids"])
+                size += len(ids)
+                if size >= BATCH_BYTES:
+                    yield made(rows)
+                    rows, size = [], 0
+            yield made(rows)
 
     return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
             .mapInArrow(pieces, PIECES))
@@ -227,18 +239,23 @@ def pack(items: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataFr
 
 
 def packed_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    pieces = token_pieces(docs, tokenizer_file, capacity).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(staged(pieces, "token-pieces"), ["doc_id", "piece", "ids_crc32"], capacity)
+    """The training sequences, as pieces of documents with their places.
+
+    The ``ids`` of the rows of one ``sequence_id``, joined by ``offset``, are
+    that sequence.  The other columns are those of :func:`token_pieces`.
+    """
+    pieces = staged(token_pieces(docs, tokenizer_file, capacity), "token-pieces")
+    return pack(pieces, ["doc_id", "piece", "ids"], capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str,
                      tokenizer_file: str | None = None) -> DataFrame:
-    """Pack the table ``documents`` into sequences of 4096 tokens.
+    """Pack the table ``documents`` into sequences of 4096 tokens; a checksum stands for the ids.
 
     ``tokenizer_file`` defaults to the vocabulary in the folder that the
     environment variable ``TOKENIZER_DIR`` names.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return packed_pieces(read_table(spark, tables_dir, "documents"), path)
+    packed = packed_pieces(read_table(spark, tables_dir, "documents"), path)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")

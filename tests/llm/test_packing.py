@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shopstream.llm.packing import TOKENIZER_FILE, WordTokenizer, best_fit_plan, packed_pieces, token_pieces
+from shopstream.llm.packing import (TOKENIZER_FILE, WordTokenizer, best_fit_plan, packed_documents, packed_pieces,
+                                    token_pieces)
 from tests.llm.texts import documents, odd_documents, sentence
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -96,9 +97,18 @@ def test_packing_places_every_piece(spark, monkeypatch):
     text_of = dict(rows)
     for row in packed:
         ids = (plain_ids(text_of[row.doc_id] or "") + [1])[row.start:row.start + row.length]
-        assert row.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+        assert ids_of(row.ids) == ids
     assert len(packed) == sum(-(-(len(plain_ids(text or "")) + 1) // 256) for _, text in rows)
 
 
+def test_report_has_checksums_of_the_packed_ids(spark, tmp_path):
+    docs = documents(spark, odd_documents(random.Random(3)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    want = sorted((r.doc_id, r.piece, r.length, zlib.crc32(r.ids)) for r in token_pieces(docs, PATH).collect())
+    found = packed_documents(spark, str(tmp_path), PATH)
+    assert "ids" not in found.columns
+    assert sorted((r.doc_id, r.piece, r.length, r.ids_crc32) for r in found.collect()) == want
+
+
 def test_no_documents(spark):
     assert packed_pieces(documents(spark, []), PATH).count() == 0
