@@ -29,6 +29,13 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
+#: Characters of an IBAN by its country code.
+IBAN_LENGTHS = {code: length for length, codes in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for code in codes.split()}
+
 #: Words that make a kind likelier when they stand close before a span.
 CONTEXT_WORDS = {
     "email": ("mail", "contact", "write"),
@@ -79,6 +86,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, taken))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """IBANs; capital words and numbers that stand before or after one are not part of it."""
+    found = _IBAN.search(text)
+    while found:
+        start, next_at = found.start(), found.start() + 1
+        for word in reversed([*re.finditer("[A-Z0-9]+", found[0])]):
+            account = found[0][:word.end()].replace(" ", "")
+            if len(account) == IBAN_LENGTHS.get(account[:2], max(15, len(account))) and mod_97(account):
+                next_at = start + word.end()
+                yield start, next_at
+                break
+        found = _IBAN.search(text, next_at)
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -96,9 +117,8 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for found in _PHONE.finditer(text):
         if 10 <= len(_digits(found[0])) <= 15:
             yield "phone", *found.span()
-    for found in _IBAN.finditer(text):
-        if 15 <= len(account := found[0].replace(" ", "")) <= 34 and mod_97(account):
-            yield "iban", *found.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for found in _SSN.finditer(text):
         yield "ssn", *found.span()
 

@@ -46,8 +46,20 @@ def test_context_decides_on_uncertain_kinds():
     assert [s.kind for s in find_spans("social security 536-22-1234")] == ["ssn"]
 
 
+# Published example accounts.
+@pytest.mark.parametrize("text, accounts", [
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", ["DE89 3704 0044 0532 0130 00"]),
+    ("IBAN DE89370400440532013000 2024", ["DE89370400440532013000"]),
+    ("REF AB12 DE89370400440532013000 GB82 WEST 1234 5698 7654 32 EUR 50",
+     ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]),
+    ("IBAN DE88 3704 0044 0532 0130 00 BIC COBADEFFXXX", []),
+])
+def test_accounts_end_where_their_country_says(text, accounts):
+    assert [text[s.start:s.end] for s in find_spans(text) if s.kind == "iban"] == accounts
+
+
 @pytest.mark.parametrize("text", ["a" * 300_000, "1" * 300_000, "1." * 150_000, "a." * 150_000 + "@", "+1" + " (" * 150_000,
-                                  "A1" * 150_000, "1 " * 150_000])
+                                  "A1" * 150_000, "1 " * 150_000, "AB12 " * 60_000])
 def test_long_runs_take_no_longer(text):
     find_spans(text)
 
