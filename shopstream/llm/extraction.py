@@ -31,7 +31,7 @@ SKIPPED_TAGS = frozenset({
     "head", "script", "style", "noscript", "template", "nav", "menu", "footer", "aside", "form", "button",
     "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "audio", "video"})
 
-#: Words in an element's class, id or role that mark it as no article text.
+#: Names that mark an element as no article text; see :func:`_names`.
 SKIPPED_NAMES = frozenset({
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter",
@@ -59,6 +59,22 @@ PARSED = ("page_id bigint, url string, host string, body bigint, subtrees array<
           " blocks array<struct<text: string, within: array<bigint>>>")
 
 
+#: Elements whose ids are often made from their headings.
+TITLED_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6", "section"})
+
+
+def _names(tag: str, attrs: list[tuple[str, str | None]], article: bool) -> list[str]:
+    """What an element is called.
+
+    In an article only whole classes and roles count, as words in them, and
+    ids, may come from its text.  Elsewhere all words of class, role and id do,
+    but for ids of headings and sections.
+    """
+    kinds = ("class", "role") if article or tag in TITLED_TAGS else ("class", "role", "id")
+    named = " ".join(value for name, value in attrs if value and name in kinds).lower()
+    return named.split() if article else _NAME.findall(named)
+
+
 class _Element:
     __slots__ = ("tag", "skipped", "article", "content", "hash")
 
@@ -90,9 +106,8 @@ class PageParser(HTMLParser):
         if tag in VOID_TAGS or tag == "html":
             return
         above = self.open[-1]
-        names = _NAME.findall(" ".join(
-            value for name, value in attrs if value and name in ("class", "id", "role")).lower())
         article = above.article or tag in ARTICLE_TAGS
+        names = _names(tag, attrs, article)
         skipped = (above.skipped or tag in SKIPPED_TAGS or tag == "header" and not article
                    or tag not in ("body", "article", "main") and not SKIPPED_NAMES.isdisjoint(names))
         self.open.append(_Element(tag, skipped, article))

@@ -27,6 +27,14 @@ def test_markup_tells_most_of_what_is_no_article():
     assert text_of(page) == "A & B\none two bold\nthree\nx\ny\nend é <p>"
 
 
+def test_names_made_from_headings_keep_their_text():
+    inner = """<h2 id="related-work">Related work</h2><section id="social-impact"><p>one</p></section>
+      <div class="ad">no</div>"""
+    assert text_of(f"<body>{inner}<div id=cookie-notice>no</div></body>") == "Related work\none"
+    assert text_of(f"""<article>{inner}<div id="menu-prices" class="share-prices">two</div>
+      <div class="wide share">no</div></article>""") == "Related work\none\ntwo"
+
+
 def test_odd_pages():
     assert [text_of(page) for page in (None, "", "plain text", "<p", "<!-- x", "a<b>b</i></b></b>c", "<p>a</p", "&lt;&bad;")] == [
         "", "", "plain text", "", "", "abc", "a", "<&bad;"]
