@@ -24,6 +24,9 @@ from shopstream.sources.tables import read_table
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.1
 
+#: The share for subtrees in articles, whose true passages recur as well.
+ARTICLE_TEMPLATE_SHARE = 0.5
+
 ARTICLE_TAGS = frozenset({"article", "main"})
 
 #: Elements that never hold article text.
@@ -75,6 +78,10 @@ def _names(tag: str, attrs: list[tuple[str, str | None]], article: bool) -> list
     return named.split() if article else _NAME.findall(named)
 
 
+#: Elements in articles that are never judged by themselves: many articles share a heading.
+UNJUDGED_TAGS = ARTICLE_TAGS | TITLED_TAGS - {"section"}
+
+
 class _Element:
     __slots__ = ("tag", "skipped", "article", "content", "hash")
 
@@ -149,7 +156,8 @@ class PageParser(HTMLParser):
         done = self.open.pop()
         if done.skipped != self.open[-1].skipped:
             self._end_block()
-        done.hash = xxhash.xxh64_intdigest(f"{done.tag} {' '.join(''.join(done.content).split())}") - (1 << 63)
+        digest = xxhash.xxh64_intdigest(f"{done.tag} {' '.join(''.join(done.content).split())}") - (1 << 63)
+        done.hash = digest & ~1 | done.article  # odd in articles, where subtrees are counted apart
         self.open[-1].content.append(f"<{done.hash}>")
         if not done.article and done.tag not in ("body", "head"):
             self.subtrees.append(done)
@@ -164,16 +172,16 @@ class PageParser(HTMLParser):
 def parse_page(html: str | None) -> tuple[list[tuple[str, list[int]]], list[int]]:
     """Text blocks with the subtree hashes around each, and the page's subtree hashes.
 
-    If a page has an article, only its text counts, and no hash stands around
-    it: what an article repeats is still the article.
+    If a page has an article, only its text counts.
     """
     parser = PageParser()
     parser.feed(_CUT_TAG.sub("", html or ""))
     parser.close()
-    inside = [(text, []) for text, around in parser.blocks if any(element.article for element in around)]
+    inside = [(text, [element.hash for element in around if element.article and element.tag not in UNJUDGED_TAGS])
+              for text, around in parser.blocks if any(element.article for element in around)]
     blocks = inside or [(text, [element.hash for element in around if element.tag != "body"])
                         for text, around in parser.blocks]
-    return blocks, sorted({element.hash for element in parser.subtrees})
+    return blocks, sorted({element.hash for element in parser.subtrees}.union(*(within for _, within in inside)))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -205,10 +213,11 @@ def site_templates(parsed: DataFrame) -> DataFrame:
     Copies of a page count once.  A host has at most as many templates as its
     pages have subtrees on average, divided by ``TEMPLATE_SHARE``.
     """
+    share = F.when(F.col("subtree").bitwiseAND(F.lit(1)) == 1, ARTICLE_TEMPLATE_SHARE).otherwise(TEMPLATE_SHARE)
     texts = parsed.groupBy("host").agg(F.count_distinct("body").alias("texts"))
     seen = (parsed.select("host", "body", F.explode("subtrees").alias("subtree")).distinct()
             .groupBy("host", "subtree").agg(F.count("*").alias("seen")).where(F.col("seen") >= TEMPLATE_PAGES))
-    return (seen.join(texts, "host").where(F.col("seen") >= TEMPLATE_SHARE * F.col("texts"))
+    return (seen.join(texts, "host").where(F.col("seen") >= share * F.col("texts"))
             .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
 
 
@@ -223,7 +232,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = staged(parse_pages(pages), "parsed-pages")
     open_pages = F.exists("blocks", lambda block: F.size(block["within"]) > 0)
     none = F.array().cast("array<bigint>")
-    judged = (parsed.where(open_pages).join(site_templates(parsed), "host", "left")
+    # Written first, so that its size is known and a small table spares the pages a shuffle.
+    templates = staged(site_templates(parsed), "site-templates")
+    judged = (parsed.where(open_pages).join(templates, "host", "left")
               .withColumn("templates", F.coalesce("templates", none)))
     plain = parsed.where(~open_pages).withColumn("templates", none)
     kept = F.filter("blocks", lambda block: ~F.arrays_overlap(block["within"], F.col("templates")))

@@ -55,3 +55,14 @@ def test_subtrees_that_recur_on_a_host_go(spark):
     assert all(found[n] == f"story {n}" for n in range(8)) and found[20] == "story 3"
     assert found[100] == "Buy our tea\nstory 1" and found[101] == found[102] == "" and found[103] == "Buy our tea"
     assert main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_subtrees_that_most_articles_of_a_host_hold_go(spark):
+    def page(n):
+        quote = "<p>Tea is a drink.</p>" if n < 6 else ""
+        return f"<article><h2>Summary</h2><p>story {n}</p>{quote}<div><p>Tell your friends</p></div></article>"
+
+    rows = [(n, f"http://tea.example.com/{n}", page(n)) for n in range(20)]
+    found = {r.page_id: r.text for r in main_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {n: f"Summary\nstory {n}" + "\nTea is a drink." * (n < 6) for n in range(20)}
