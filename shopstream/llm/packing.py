@@ -12,6 +12,7 @@ import functools
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,10 @@ END_OF_DOCUMENT = 1
 #: Bytes of one token id in the ``ids`` column.
 ID_BYTES = 4
 
-#: Words whose ids one Python worker remembers (200 bytes each); it forgets all
-#: beyond that.
-WORDS_KEPT = 1_500_000
+#: Words whose ids one Python worker remembers during a task (160 bytes each), and
+#: after it: those learned first, which are the frequent ones.
+WORDS_KEPT = 700_000
+WORDS_LEFT = 250_000
 
 #: Plain words tokenized in one call; the ids that end a word tell them apart.
 WORDS_AT_ONCE = 64
@@ -43,6 +45,9 @@ ENDS = ".,;:!?"
 #: Letters and digits below this code point keep their class in lower case.
 STABLE_LETTERS = "\u0100"
 
+#: The vocabulary spells letters byte by byte; these bytes have signs of their own.
+HIDDEN_BYTES = {byte: 0x100 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 #: Rows ranked together; see :func:`pack`.  Rows carry up to ``CAPACITY`` ids
 #: (16 KiB), so a block sorts 330 MB at most.
 RANK_BLOCK_ROWS = 20_000
@@ -66,8 +71,13 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
         self.tokenizer = Tokenizer.from_file(path)
+        # For plain words, the same model without the rules that clean and cut text.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = CharDelimiterSplit(" ")
         self.known: dict[str, bytes] = {"": b""}
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[n for token, n in vocabulary.items() if token.endswith(WORD_END)]] = True
@@ -75,18 +85,26 @@ class WordTokenizer:
     def ids(self, text: str) -> bytes:
         try:
             text.encode("latin-1")
-            text = text.lower()  # as the tokenizer does; these letters lose nothing
+            lower = text.lower()  # as the tokenizer does; these letters lose nothing
+            # In capitals, a special token's text is ordinary text.
+            if not any(token in lower for token in self.special):
+                text = lower
         except UnicodeEncodeError:
             pass
         words = text.replace("\n", " ").split(" ")
         if missing := [word for word in set(words) if word not in self.known]:
             if len(self.known) > WORDS_KEPT:
-                self.known = {"": b""}
-                missing = set(words) - {""}
+                self.forget()
+                missing = [word for word in set(words) if word not in self.known]
             self._learn(missing)
         known = self.known
         return b"".join([known[word] for word in words])
 
+    def forget(self) -> None:
+        """Keep only the words learned first."""
+        if len(self.known) > WORDS_LEFT:
+            self.known = dict(islice(self.known.items(), WORDS_LEFT))
+
     def _learn(self, words: Iterable[str]) -> None:
         known = self.known
         ended = [word for word in words if word[-1] in ENDS and word[-2:-1].isalnum() and word[-2] < STABLE_LETTERS]
@@ -94,18 +112,27 @@ class WordTokenizer:
         new = [part for part in new if part not in known]
         plain = [part for part in new if part.isalpha() and (part.isascii() or max(part) < STABLE_LETTERS)]
         groups = [plain[at:at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)]
-        for group, coded in zip(groups, self._encode([" ".join(group) for group in groups])):
+        for group, coded in zip(groups, self._encode([spelled(group) for group in groups], self.plain)):
             ends = [ID_BYTES * (at + 1) for at in np.flatnonzero(self.ends_word[coded]).tolist()]
             if len(ends) == len(group):
                 ids = coded.tobytes()
                 known.update(zip(group, [ids[a:b] for a, b in zip([0, *ends], ends)]))
         single = [part for part in new if part not in known]
-        known.update(zip(single, [coded.tobytes() for coded in self._encode(single)]))
+        known.update(zip(single, [coded.tobytes() for coded in self._encode(single, self.tokenizer)]))
         known.update([(word, known[word[:-1]] + known[word[-1]]) for word in ended])
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+    @staticmethod
+    def _encode(texts: list[str], tokenizer) -> list[np.ndarray]:
         return [np.array(coded.ids, "<u4") for coded in
-                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def spelled(words: list[str]) -> str:
+    """Lower-case words in the vocabulary's letters, with spaces between them."""
+    joined = " ".join(words).lower()
+    if joined.isascii():
+        return joined
+    return joined.encode().decode("latin-1").translate(HIDDEN_BYTES | {0x20: 0x20})
 
 
 @functools.cache
@@ -149,6 +176,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
                     yield made(rows)
                     rows, size = [], 0
             yield made(rows)
+        tokenizer.forget()
 
     return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
             .mapInArrow(pieces, PIECES))
