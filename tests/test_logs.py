@@ -1,7 +1,6 @@
 """Log-line parsing checked against a plain-Python reading of the line rules."""
 
 import json
-from decimal import Decimal
 import math
 import re
 
@@ -16,12 +15,38 @@ RANGES = {"bigint": (-2 ** 63, 2 ** 63 - 1), "int": (-2 ** 31, 2 ** 31 - 1)}
 NUMBER = re.compile(r"-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?")
 
 
+class Written:
+    """A JSON number that is not a whole one, as written."""
+
+    def __init__(self, text):
+        self.text = text
+
+    def __float__(self):
+        return float(self.text)
+
+    def __str__(self):
+        return self.text
+
+
+class Whole(int):
+    """A whole JSON number that keeps its text."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+    def __str__(self):
+        return self.text
+
+
 def brute_force(line, fields):
     text = line.strip(" \t\r\n")
     if text in ("", "null"):
         return "empty", None
     try:
-        obj = json.loads(text, parse_float=Decimal, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        obj = json.loads(text, parse_float=Written, parse_int=Whole,
+                         parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except ValueError:
         return "bad", None
     if not isinstance(obj, dict):
@@ -44,7 +69,7 @@ def brute_force(line, fields):
         elif kind == "double":
             if isinstance(v, bool):
                 return "bad", None
-            if isinstance(v, (int, Decimal)) or (isinstance(v, str) and NUMBER.fullmatch(v)):
+            if isinstance(v, (int, Written)) or (isinstance(v, str) and NUMBER.fullmatch(v)):
                 rec[name] = float(v)
             else:
                 return "bad", None
@@ -84,6 +109,9 @@ HAND_MADE = [
     '{"id":-5}', '{"id":"-5"}', '{"visitorId":-7,"id":"8"}', '{"enterTime":"0012"}', '{"id":null,"visitorId":"7"}\r',
     "{'id':5}", '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":6} x}', '{"id":"5\\n"}', '{"gender":true}',
     '{"gender":[1]}', '{"gender":{"a":1}}', '{"gender":NaN}', '{"gender":1.5}', '{"gender":""}', '{"id":true}',
+    '{"id":5}]', '{"id":5}] garbage', '{"id":5}]{"id":6}', '{"id":5},{"_line_end":1}]', '{"id":5,"_line_end":1}', '{"id":5},',
+    '{"gender":1.50}', '{"gender" : 1e3,"id":1}', '{"gender":1.0E400}', '{"gender":-0}', '{"gender":12345678901234567890123.10}',
+    '{"x":"\\"gender\\":2.50","gender":2.500}', '{"gender":1.5,"gender":1.50}',
     '"text"', "123", "[]", '{"ageRange":" 18-25\\t"}',
 ]
 
@@ -133,6 +161,25 @@ def test_read_log_folder_numbers_lines(spark, scratch):
                     ("face/d1/a.json", 3, '{"id":2}\r'), ("face/d1/b.json", 1, '{"id":3}')]
 
 
+def test_read_log_folder_takes_files_of_any_name(spark, scratch):
+    from shopstream.sources.logs import read_log_folder
+    import os
+    # Made-up log files for the test.
+    names = ["a.log", "_c.log", ".d.log", "_day/f.log", "_day/.g.log", ".x/_y/_z.log", "p/q/_r/s.log", "_k=1/_v=2.log",
+             "_metadata.log", "with space+100%.log", "x/_x.log", "deep/er/_last.log"]
+    for name in names:
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(f"{name}\nsecond\n")
+        os.utime(f"{scratch}/{name}", (1_700_000_000, 1_700_000_000))
+    rows = read_log_folder(spark, scratch).collect()
+    assert sorted((r.file_name, r.line_no, r.line) for r in rows) == sorted(
+        (name, n, line) for name in names for n, line in ((1, name), (2, "second")))
+    assert {r.modified_at.timestamp() for r in rows} == {1_700_000_000}
+    assert {r.file_name for r in read_log_folder(spark, scratch, glob="[._]?.log").collect()} == {
+        "_c.log", ".d.log", "_day/.g.log", "x/_x.log", ".x/_y/_z.log"}
+
+
 def test_audit_adds_up(spark, sf001):
     from shopstream.plans.logs import log_ingest_audit
     rows = log_ingest_audit(spark, sf001).collect()
