@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,25 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that the folder exists, so that a table without rows can be read."""
+    fs, folder = _fs(spark, path)
+    fs.mkdirs(folder)
+
+
+@contextmanager
+def written_for_now(df: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """``df`` written to a new folder below ``folder``, which is removed when the work with it is done."""
+    spark = df.sparkSession
+    path = f"{folder}/{STAGING}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs, written = _fs(spark, path)
+        fs.delete(written, True)
+
+
 def publish_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
     """Write ``df`` to the folder ``path`` unless a complete copy is there.
 

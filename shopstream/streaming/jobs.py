@@ -15,6 +15,7 @@ read back from the sink.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from shopstream.functions.documents import text_fields
 from shopstream.functions.text import delimited_text
 from shopstream.functions.time import report_day, with_processing_time
 from shopstream.operators import ads, changelog, orders, visits, windows
-from shopstream.plans.logs import read_ingested_records
+from shopstream.plans.logs import ingested_lines, read_ingested_records
 from shopstream.schemas import (
     AD_PLAY_FIELDS,
     AD_TOTAL_KEYS,
@@ -34,7 +35,8 @@ from shopstream.schemas import (
 )
 from shopstream.session import new_run_dir
 from shopstream.sinks.index import FolderTransport, IndexSettings, index_documents, read_folder_index
-from shopstream.sources.logs import BAD, FACE_LOG, STATUS, classify_log_lines, log_records, read_log_folder
+from shopstream.sinks.tables import make_folder, written_for_now
+from shopstream.sources.logs import FACE_LOG, log_records, read_log_files, read_log_folder, stream_log_files
 from shopstream.sources.tables import stream_table
 from shopstream.streaming.sinks import (
     BATCH_COL,
@@ -69,6 +71,19 @@ def _face_lines(spark, tables_dir, log_folder, mft) -> DataFrame:
     return stream_table(spark, tables_dir, "face_log_lines", LOG_LINE_FIELDS, mft)
 
 
+def _line_source(spark: SparkSession, tables_dir: str, log_folder: str | None, mft: int | None
+                 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A stream for ``foreachBatch``, and what turns its micro-batches into log lines.
+
+    From a log folder only file names are streamed, so each micro-batch reads
+    its files in splits, a large one in many tasks.
+    """
+    if not log_folder:
+        return stream_table(spark, tables_dir, "face_log_lines", LOG_LINE_FIELDS, mft), lambda lines: lines
+    return (stream_log_files(spark, log_folder, mft),
+            lambda files: read_log_files(spark, log_folder, [row.path for row in files.collect()]))
+
+
 def _start(df: DataFrame, dirs: RunDirs, name: str, mode: str = "update"):
     # The run folder's name keeps concurrent runs of one job apart.
     run_name = f"{name}_{dirs.root.rstrip('/').rsplit('/', 1)[-1]}".replace("-", "_")
@@ -91,18 +106,18 @@ def face_log_stream_ingest(spark: SparkSession, tables_dir: str, run_dir: str |
                            log_folder: str | None = None) -> DataFrame:
     """Append typed face records of newly landed files exactly once.
 
-    The file sink's commit log makes each micro-batch's files visible once,
-    so a restart from the checkpoint neither loses nor repeats records; bad
-    lines land in the ``line_status=bad`` partition of the same table.
+    Each micro-batch becomes one folder, renamed into place when complete; a
+    replayed one finds its folder there.  So a restart from the checkpoint
+    neither loses nor repeats records.  Bad lines land in the same table.
     """
     dirs = RunDirs(spark, "face_log_stream_ingest", run_dir)
-    lines = _face_lines(spark, tables_dir, log_folder, max_files_per_trigger)
-    classified = classify_log_lines(lines, FACE_LOG)
-    out = classified.select("file_name", "line_no", *FACE_LOG.field_names,
-                            F.when(F.col(STATUS) == BAD, F.col("line")).alias("line"), STATUS)
-    query = (_start(out, dirs, "face_log_stream_ingest", "append").format("parquet")
-             .partitionBy(STATUS).start(dirs.output))
-    run_available(query)
+    source, lines_of = _line_source(spark, tables_dir, log_folder, max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_version(ingested_lines(lines_of(batch), FACE_LOG), batch_id, dirs.output)
+
+    run_available(_start(source, dirs, "face_log_stream_ingest", "append").foreachBatch(write).start())
+    make_folder(spark, dirs.output)
     return read_ingested_records(spark, dirs.output, FACE_LOG)
 
 
@@ -225,33 +240,32 @@ def stream_age_changelog(spark: SparkSession, tables_dir: str, run_dir: str | No
     however hot.
 
     Each batch's changes are written to the output (replay-safe) and all of
-    them printed with their flags, each by the worker that holds it.
+    them printed with their flags, each by the worker that holds it.  Besides
+    the changes, only the totals are kept: a batch's parsed rows are removed
+    once it is done, and a replay reads its files again.
     """
     dirs = RunDirs(spark, "stream_age_changelog", run_dir)
-    lines = _face_lines(spark, tables_dir, log_folder, max_files_per_trigger)
-    records = log_records(lines, FACE_LOG, keep=("modified_at", "file_name", "line_no"))
+    source, lines_of = _line_source(spark, tables_dir, log_folder, max_files_per_trigger)
     order = ["modified_at", "file_name", "line_no"]
     state_path = f"{dirs.root}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds three plans (row windows, bucket offsets and
         # totals); its parsed rows are written once for all of them.
-        parsed = f"{dirs.root}/parsed"
-        write_batch_version(batch, batch_id, parsed)
-        batch = spark.read.schema(batch.schema).parquet(f"{parsed}/{BATCH_COL}={batch_id}")
-        prior = _totals_before(spark, state_path, batch_id)
-        changes = changelog.count_changelog(
-            batch, "ageRange", "id", order,
-            bucket=[F.col("modified_at"), F.col("file_name"), F.floor(F.col("line_no") / BUCKET_LINES)],
-            prior=prior)
-        write_batch_version(changes, batch_id, dirs.output)
-        totals = changelog.next_totals(batch, "ageRange", "id", prior)
-        write_batch_version(totals, batch_id, state_path)
+        with written_for_now(log_records(lines_of(batch), FACE_LOG, keep=tuple(order)), dirs.root) as records:
+            prior = _totals_before(spark, state_path, batch_id)
+            changes = changelog.count_changelog(
+                records, "ageRange", "id", order,
+                bucket=[F.col("modified_at"), F.col("file_name"), F.floor(F.col("line_no") / BUCKET_LINES)],
+                prior=prior)
+            write_batch_version(changes, batch_id, dirs.output)
+            totals = changelog.next_totals(records, "ageRange", "id", prior)
+            write_batch_version(totals, batch_id, state_path)
         if print_changes:
             written = spark.read.parquet(f"{dirs.output}/{BATCH_COL}={batch_id}")
             print_from_workers(written.select("is_insert", "ageRange", "total"))
 
-    run_available(_start(records, dirs, "age_changelog", "append").foreachBatch(write).start())
+    run_available(_start(source, dirs, "age_changelog", "append").foreachBatch(write).start())
     return (spark.read.parquet(dirs.output)
             .select("file_name", "line_no", "is_insert", "ageRange", "total"))
 
