@@ -15,7 +15,9 @@ each row into its windows inside the same codegen stage instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import epoch_millis_to_timestamp
@@ -169,6 +171,64 @@ def sliding_key_sum(ticks: DataFrame, size: str = "2500 milliseconds",
     return out.select(*_bounds(), "key", "value", *(["rows"] if with_rows else []))
 
 
+#: Ticks whose arrival one task puts in order.
+ARRIVAL_BLOCK = 1 << 20
+
+
+def with_clock(ticks: DataFrame, before: dt.datetime | None = None) -> DataFrame:
+    """Add ``clock``: the latest ``ts`` of all ticks with a smaller ``seq``, and of ``before``.
+
+    Ticks are put in order within blocks of ``seq``; the latest time of each
+    block, a small table, carries on from block to block.
+    """
+    ticks = ticks.withColumn("_block", F.floor(F.col("seq") / ARRIVAL_BLOCK))
+    earlier = (Window.unboundedPreceding, -1)
+    blocks = ticks.groupBy("_block").agg(F.max("ts").alias("_latest")).select(
+        "_block", F.max("_latest").over(Window.orderBy("_block").rowsBetween(*earlier)).alias("_before"))
+    inside = F.max("ts").over(Window.partitionBy("_block").orderBy("seq").rowsBetween(*earlier))
+    return (ticks.withColumn("_inside", inside).join(blocks, "_block")
+            .withColumn("clock", F.greatest("_inside", "_before", F.lit(before).cast("timestamp")))
+            .drop("_block", "_inside", "_before"))
+
+
+def on_time_and_late_sums(ticks: DataFrame, delay_ms: int, size_ms: int = 2500, slide_ms: int = 500) -> DataFrame:
+    """Per sliding window and key, the sums of ticks on time and of late ones, and the number of late ones.
+
+    A tick is late for the windows that ended at least ``delay_ms`` before its
+    ``clock``: the first few of those it falls in.  So ticks are added up by
+    key, pane and number of windows missed before they spread over windows.
+    """
+    per_pane = size_ms // slide_ms
+    pane = F.floor(F.unix_micros("ts") / (1000 * slide_ms))
+    ended = F.floor((F.unix_micros("clock") - 1000 * (delay_ms + size_ms)) / (1000 * slide_ms))
+    missed = F.greatest(F.lit(0), F.least(F.lit(per_pane), F.coalesce(ended - pane + per_pane, F.lit(0))))
+    panes = ticks.groupBy("key", pane.alias("pane"), missed.alias("missed")).agg(
+        F.sum("value").alias("value"), F.count("*").alias("ticks"))
+    at = F.sequence(F.lit(0), F.lit(per_pane - 1))
+    spread = panes.select("key", "pane", "missed", "value", "ticks", F.explode(at).alias("at"))
+    late = F.col("at") < F.col("missed")
+    start = (F.col("pane") - per_pane + 1 + F.col("at")) * slide_ms
+    return (spread.groupBy(start.alias("start"), "key").agg(
+        F.sum(F.when(late, 0).otherwise(F.col("value"))).alias("on_time"),
+        F.sum(F.when(late, F.col("value")).otherwise(0)).alias("late"),
+        F.sum(F.when(late, F.col("ticks")).otherwise(0)).alias("late_ticks"))
+        .select(F.timestamp_millis("start").alias("window_start"),
+                F.timestamp_millis(F.col("start") + size_ms).alias("window_end"),
+                "key", "on_time", "late", "late_ticks"))
+
+
+# Sums of windows that ticks reached over five seconds after their end.
+LATE_TICK_CORRECTIONS_SQL = """
+WITH t AS (SELECT *, max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+           FROM keyed_ticks),
+w AS (SELECT (epoch_us(ts) // 500000 - i) * 500000 AS s, key, value, clock FROM t CROSS JOIN range(5) r(i)),
+l AS (SELECT *, coalesce(clock >= s + 7500000, false) AS late FROM w)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 2500000) AS window_end, key,
+       CAST(coalesce(sum(value) FILTER (WHERE NOT late), 0) AS BIGINT) AS on_time,
+       CAST(sum(value) FILTER (WHERE late) AS BIGINT) AS late, CAST(sum(value) AS BIGINT) AS value
+FROM l GROUP BY s, key HAVING bool_or(late)
+"""
+
 SLIDING_KEY_SUM_SQL = """
 WITH p AS (SELECT epoch_us(ts) // 500000 AS pane, key, value FROM keyed_ticks)
 SELECT make_timestamp((pane - i) * 500000) AS window_start,

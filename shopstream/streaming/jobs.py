@@ -444,6 +444,56 @@ def sliding_sum_with_late_drop(spark: SparkSession, tables_dir: str, delay: str
     return spark.read.parquet(dirs.output).select(*sums.columns)
 
 
+def late_tick_corrections(spark: SparkSession, tables_dir: str, delay_seconds: float = 5,
+                          run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Correct sliding window sums already sent out when ticks arrive after their window has closed.
+
+    A window closes once a tick's time is ``delay_seconds`` past its end.  Its
+    sums are then written below ``sent``, once.  Every later tick goes below
+    ``corrections`` with the sums as they are since.  All sums are kept, so no
+    late tick is lost, however late.  Returns the windows that late ticks
+    reached: ``on_time``, ``late`` and both together.
+    """
+    dirs = RunDirs(spark, "late_tick_corrections", run_dir)
+    delay_ms = int(delay_seconds * 1000)
+    sums_path, clock_path = f"{dirs.root}/sums", f"{dirs.root}/clock"
+    ticks = stream_table(spark, tables_dir, "keyed_ticks", KEYED_TICK_FIELDS, max_files_per_trigger)
+
+    def added_up(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("window_start", "window_end", "key").agg(
+            *[F.sum(name).alias(name) for name in ("on_time", "late", "late_ticks")])
+
+    add = merging_writer(sums_path, added_up)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = _totals_before(spark, clock_path, batch_id)
+        before = earlier.first().clock if earlier else None
+        add(windows.on_time_and_late_sums(windows.with_clock(batch, before), delay_ms), batch_id)
+        clock = F.greatest(F.max("ts"), F.lit(before).cast("timestamp")).alias("clock")
+        write_batch_version(batch.agg(clock), batch_id, clock_path)
+        now = spark.read.parquet(f"{clock_path}/{BATCH_COL}={batch_id}").first().clock
+        if now is None:
+            return
+        # Sums of later batches are left out, so a replay sends the same.
+        known = merged_table(spark, sums_path, added_up, batch_id)
+        closes = F.col("window_end") + F.make_dt_interval(secs=F.lit(delay_ms / 1000))
+        closing = known.where(closes <= F.lit(now))
+        if before is not None:
+            closing = closing.where(closes > F.lit(before))
+        write_batch_version(closing.where("on_time > 0").select("window_start", "window_end", "key", "on_time"),
+                            batch_id, f"{dirs.root}/sent")
+        changed = (spark.read.parquet(f"{sums_path}/{BATCH_COL}={batch_id}").where("late_ticks > 0")
+                   .select("window_start", "key"))
+        write_batch_version(_corrected(known.join(changed, ["window_start", "key"], "left_semi")), batch_id,
+                            f"{dirs.root}/corrections")
+
+    run_available(_start(ticks, dirs, "late_tick_corrections", "append").foreachBatch(write).start())
+    return _corrected(merged_table(spark, sums_path, added_up))
+
+
+def _corrected(sums: DataFrame) -> DataFrame:
+    return sums.where("late_ticks > 0").select("window_start", "window_end", "key", "on_time", "late",
+                                               (F.col("on_time") + F.col("late")).alias("value"))
 
 
 def generated_sliding_sums(spark: SparkSession, run_dir: str | None = None,

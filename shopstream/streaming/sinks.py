@@ -44,14 +44,17 @@ def _snapshots(path: str) -> str:
     return f"{path.rstrip('/')}_snapshots"
 
 
-def merged_table(spark: SparkSession, path: str, merge: Merge) -> DataFrame:
-    """``merge`` of all rows published below ``path``.
+def merged_table(spark: SparkSession, path: str, merge: Merge, last: int | None = None) -> DataFrame:
+    """``merge`` of all rows published below ``path``, or of those up to the micro-batch ``last``.
 
     Only the newest snapshot and the batches after it are read.  ``merge`` must
     give the same result over its own result and later rows as over all rows.
     """
     changes = spark.read.parquet(path)
     snapshots = batch_ids(spark, _snapshots(path))
+    if last is not None:
+        changes = changes.where(F.col(BATCH_COL) <= last)
+        snapshots = [n for n in snapshots if n <= last]
     if not snapshots:
         return merge(changes)
     newest = snapshots[-1]
