@@ -34,12 +34,18 @@ SKIPPED_TAGS = frozenset({
     "head", "script", "style", "noscript", "template", "nav", "menu", "footer", "aside", "form", "button",
     "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "audio", "video"})
 
-#: Names that mark an element as no article text; see :func:`_names`.
+#: Names that mark an element as no article text; see :func:`_is_named_apart`.
 SKIPPED_NAMES = frozenset({
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter",
     "notice", "notices", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe"})
 
+#: Words that make a longer name of one of the above, as in `comments-area` or `share-buttons`.
+NAME_PARTS = frozenset({
+    "area", "bar", "block", "box", "button", "buttons", "container", "content", "form", "icons", "inner", "item",
+    "items", "label", "link", "links", "list", "message", "outer", "panel", "post", "posts", "reader", "readers",
+    "section", "signup", "slot", "text", "thread", "title", "unit", "user", "widget", "wrap", "wrapper"})
+
 #: Elements whose text stands in lines of its own.
 BLOCK_TAGS = frozenset({
     "address", "article", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "figcaption",
@@ -55,7 +61,7 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset({"ul", "ol", "dl", "table", "select", "html"})
 
-_NAME = re.compile("[a-z]+")
+_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 
 PARSED = ("page_id bigint, url string, host string, body bigint, subtrees array<bigint>,"
@@ -66,16 +72,19 @@ PARSED = ("page_id bigint, url string, host string, body bigint, subtrees array<
 TITLED_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6", "section"})
 
 
-def _names(tag: str, attrs: list[tuple[str, str | None]], article: bool) -> list[str]:
-    """What an element is called.
+def _is_named_apart(tag: str, attrs: list[tuple[str, str | None]], article: bool) -> bool:
+    """Whether an element's class, role or id says that it holds no article text.
 
-    In an article only whole classes and roles count, as words in them, and
-    ids, may come from its text.  Elsewhere all words of class, role and id do,
-    but for ids of headings and sections.
+    In an article a name must say nothing else: names such as `share-prices` may
+    come from its text.  Elsewhere one word in a name is enough.  The ids of
+    headings and sections never count.
     """
-    kinds = ("class", "role") if article or tag in TITLED_TAGS else ("class", "role", "id")
-    named = " ".join(value for name, value in attrs if value and name in kinds).lower()
-    return named.split() if article else _NAME.findall(named)
+    kinds = ("class", "role") if tag in TITLED_TAGS else ("class", "role", "id")
+    for name in " ".join(value for kind, value in attrs if value and kind in kinds).split():
+        words = {word.lower() for word in _NAME.findall(name)}
+        if not words.isdisjoint(SKIPPED_NAMES) and (not article or words <= SKIPPED_NAMES | NAME_PARTS):
+            return True
+    return False
 
 
 #: Elements in articles that are never judged by themselves: many articles share a heading.
@@ -114,9 +123,8 @@ class PageParser(HTMLParser):
             return
         above = self.open[-1]
         article = above.article or tag in ARTICLE_TAGS
-        names = _names(tag, attrs, article)
         skipped = (above.skipped or tag in SKIPPED_TAGS or tag == "header" and not article
-                   or tag not in ("body", "article", "main") and not SKIPPED_NAMES.isdisjoint(names))
+                   or tag not in ("body", "main") and _is_named_apart(tag, attrs, article))
         self.open.append(_Element(tag, skipped, article))
 
     def handle_startendtag(self, tag, attrs):

@@ -35,6 +35,17 @@ def test_names_made_from_headings_keep_their_text():
       <div class="wide share">no</div></article>""") == "Related work\none\ntwo"
 
 
+def test_comments_and_adverts_around_and_in_articles_go():
+    # Made-up names, as content systems write them.
+    for name in ("comments-area", "related-posts", "ad-slot", "cookie-notice", "newsletter-signup", "share-buttons",
+                 "relatedPosts", "comment", "post comment-list"):
+        assert text_of(f'<article><p>one</p><div class="{name}"><p>no</p></div><p>two</p></article>') == "one\ntwo"
+        assert text_of(f'<article><p>one</p></article><article class="{name}"><p>no</p></article>') == "one"
+        assert text_of(f'<article><p>one</p><article class="{name}"><p>no</p></article></article>') == "one"
+    assert text_of('<article><p>one</p><div id="comments">no</div><p id="ad-revenue">two</p></article>') == "one\ntwo"
+    assert text_of('<article class="post share-prices"><p class="notice-period">one</p></article>') == "one"
+
+
 def test_odd_pages():
     assert [text_of(page) for page in (None, "", "plain text", "<p", "<!-- x", "a<b>b</i></b></b>c", "<p>a</p", "&lt;&bad;")] == [
         "", "", "plain text", "", "", "abc", "a", "<&bad;"]
