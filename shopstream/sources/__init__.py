@@ -1,4 +1,4 @@
-"""Readers: parquet tables, JSON log lines (batch and stream), key feeds."""
+"""Readers: parquet tables, JSON log lines (batch and stream)."""
 
 from shopstream.sources.tables import read_table, stream_table
 from shopstream.sources.logs import (
@@ -10,10 +10,8 @@ from shopstream.sources.logs import (
     log_rejects,
     read_log_folder,
 )
-from shopstream.sources.keyed import keyed_sequence
 
 __all__ = [
     "read_table", "stream_table", "AD_LOG", "FACE_LOG", "LogSpec",
     "classify_log_lines", "log_records", "log_rejects", "read_log_folder",
-    "keyed_sequence",
 ]

@@ -496,47 +496,6 @@ def _corrected(sums: DataFrame) -> DataFrame:
                                                (F.col("on_time") + F.col("late")).alias("value"))
 
 
-def generated_sliding_sums(spark: SparkSession, run_dir: str | None = None,
-                           rows_per_batch: int = 1_000_000, batches: int = 4,
-                           keys: int = 10_000, millis_per_batch: int = 500,
-                           partitions: int | None = None) -> DataFrame:
-    """Load test: sliding per-key sums over a generated stream of key ticks.
-
-    The ``rate-micro-batch`` source emits ``rows_per_batch`` rows per
-    micro-batch, stamped ``millis_per_batch`` apart on its own clock; row
-    ``i`` becomes the pair ``(i % keys + 1, 1)``.  Runs ``batches``
-    micro-batches and returns the sums per 2.5 s window sliding by 0.5 s.
-    """
-    dirs = RunDirs(spark, "generated_sliding_sums", run_dir)
-    reader = (spark.readStream.format("rate-micro-batch")
-              .option("rowsPerBatch", str(rows_per_batch))
-              .option("advanceMillisPerBatch", str(millis_per_batch)))
-    if partitions:
-        reader = reader.option("numPartitions", str(partitions))
-    ticks = reader.load().select(
-        F.col("timestamp").alias("ts"),
-        (F.col("value") % keys + 1).alias("key"),
-        F.lit(1).cast("bigint").alias("value"))
-    sums = windows.sliding_key_sum(ticks)
-    newest = newest_per_key(["window_start", "key"], sums.columns)
-    query = (sums.writeStream.queryName("generated_sliding_sums").outputMode("update")
-             .option("checkpointLocation", dirs.checkpoint)
-             .foreachBatch(merging_writer(dirs.output, newest))
-             .trigger(processingTime="0 seconds").start())
-    try:
-        while True:
-            progress = query.lastProgress
-            done = progress is not None and progress["batchId"] >= batches - 1
-            if done or query.exception() is not None:
-                break
-            query.awaitTermination(0.2)
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-    return merged_table(spark, dirs.output, newest)
-
-
 # Expected result of one run over input that arrives in a single micro-batch
 # with the default 10 s delay: nothing is late within the batch, and the
 # windows that end at or before the watermark (latest ts - 10 s) are emitted.

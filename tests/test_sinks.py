@@ -231,7 +231,7 @@ def test_http_transport_frames_bulk_requests(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
     transport = HttpBulkTransport(["http://down:9200", "http://up:9200"])
-    actions = [Action("orders", '{"data":"1 | beer | 3"}', doc_id="7", version=2),
+    actions = [Action("orders", '{"data":"41 | kettle | 6"}', doc_id="7", version=2),
                Action("orders", {"data": "2 | pen | 1"})]
     assert transport.send(actions) == [(201, ""), (429, "")]
     url, body = sent[0]
@@ -239,7 +239,7 @@ def test_http_transport_frames_bulk_requests(monkeypatch):
     lines = body.splitlines()
     assert json.loads(lines[0]) == {"index": {"_index": "orders", "_id": "7", "version": 2,
                                               "version_type": "external_gte"}}
-    assert lines[1] == '{"data":"1 | beer | 3"}'
+    assert lines[1] == '{"data":"41 | kettle | 6"}'
     assert json.loads(lines[2]) == {"index": {"_index": "orders"}}
     assert json.loads(lines[3]) == {"data": "2 | pen | 1"}
     assert body.endswith("\n")
