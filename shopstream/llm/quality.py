@@ -27,9 +27,6 @@ TARGET_ROWS = 20_000
 KEPT_SHARE = 0.5
 SEED = 29
 
-#: Weights are those of a text of so many n-grams, whatever its length.
-REFERENCE_NGRAMS = 200
-
 #: A list of keys this short is sorted on the driver.
 FEW_KEYS = 10_000
 
@@ -77,14 +74,18 @@ def importance_ratios(docs: DataFrame, target_ids: DataFrame, target_rows: int =
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``log_weight`` of every row; 0 for texts without words."""
+    """``doc_id`` and ``log_weight`` of every row; 0 for texts without words.
+
+    The weight is how much likelier the target's bag of n-grams makes the whole
+    text than the raw one does: the sum of its n-grams' log ratios.
+    """
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = (ngram_buckets(text.as_py()) for text in batch["text"])
-            weights = [REFERENCE_NGRAMS * float(sent.value[one].mean()) if len(one) else 0.0 for one in found]
+            weights = [float(sent.value[one].sum()) for one in found]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(weights, pa.float64())],
                                              ["doc_id", "log_weight"])
 
@@ -115,9 +116,11 @@ def resample(weights: DataFrame, share: float = KEPT_SHARE, seed: int = SEED) ->
 
     The ``share`` with the largest keys is selected.  Noise depends on
     ``doc_id`` and ``seed`` only, so a repeated run selects the same, and rows
-    that repeat a document share their fate.
+    that repeat a document share their fate.  Documents without an id are told
+    apart by their weight.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
+    nameless = F.when(F.col("doc_id").isNull(), F.col("log_weight"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", nameless), 11) + 0.5) / float(1 << 53)
     keyed = staged(weights.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))), "weighed")
     k = math.ceil(share * keyed.count())
     least = kth_largest(keyed, "key", k) if k else math.inf

@@ -1,8 +1,11 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 
-from shopstream.llm.quality import importance_ratios, kth_largest, log_weights, resample
+from shopstream.llm.quality import BUCKETS, importance_ratios, kth_largest, log_weights, ngram_buckets, resample
 from shopstream.sources.tables import read_table
 from tests.llm.texts import documents, odd_documents, sentence
 
@@ -16,6 +19,32 @@ def test_good_documents_weigh_more(spark, sf001):
     assert len(poor) > 5 and (good[:, None] > poor).mean() > 0.8
 
 
+def test_weights_are_the_ratio_of_both_models(spark):
+    rng = random.Random(13)
+    rows = odd_documents(rng) + [(n, sentence(rng, rng.randrange(1, 60))) for n in range(20, 60)]
+    docs = documents(spark, rows)
+    target = {n for n, _ in rows if n % 3 == 0}
+    raw, good = Counter(), Counter()
+    for n, text in rows:
+        raw.update(ngram_buckets(text).tolist())
+        if n in target:
+            good.update(ngram_buckets(text).tolist())
+
+    def log_likelihood(text, model):
+        return sum(math.log((model[one] + 1) / (model.total() + BUCKETS)) for one in ngram_buckets(text).tolist())
+
+    ids = spark.createDataFrame([(n,) for n in target], "doc_id bigint")
+    found = sorted((r.doc_id, r.log_weight) for r in log_weights(docs, importance_ratios(docs, ids)).collect())
+    want = sorted((n, log_likelihood(text, good) - log_likelihood(text, raw)) for n, text in rows)
+    assert [n for n, _ in found] == [n for n, _ in want]
+    assert [weight for _, weight in found] == pytest.approx([weight for _, weight in want], abs=1e-6)
+
+
+def test_documents_without_ids_are_drawn_apart(spark):
+    weights = spark.range(2000).selectExpr("cast(null as bigint) as doc_id", "id * 1e-9D as log_weight")
+    assert resample(weights, 0.25).where("selected").count() == 500
+
+
 def test_a_share_is_selected_and_likeness_matters(spark):
     rng = random.Random(11)
     rows = odd_documents(rng) + [(None, "x")]
