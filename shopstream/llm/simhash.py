@@ -30,6 +30,10 @@ HASH_SEED = 42
 #: Fingerprints of one index entry compared with each other at once.
 GROUP_ROWS = 4096
 
+#: A fingerprint is frequent if more than one in so many documents has it, so
+#: there are fewer frequent ones than this.
+FREQUENT_SHARE = 1000
+
 #: Shingles whose bits are added up at once.
 SHINGLE_BLOCK = 1 << 15
 
@@ -156,6 +160,19 @@ def similar_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE)
     return groups.mapInArrow(linked, "a bigint, b bigint")
 
 
+def labelled(rows: DataFrame, labels: DataFrame, copies: DataFrame) -> DataFrame:
+    """``rows`` joined with ``labels`` on ``fingerprint``.
+
+    ``copies`` counts the rows of each fingerprint.  Rows with a frequent one
+    get its label by broadcast, so that copies of one text don't meet in a task.
+    """
+    total = F.lit(rows.count())
+    frequent = copies.where(F.col("copies") * FREQUENT_SHARE > total).select("fingerprint")
+    hot = F.broadcast(staged(labels.join(F.broadcast(frequent), "fingerprint", "left_semi"), "frequent"))
+    return rows.join(hot, "fingerprint").unionByName(
+        rows.join(hot, "fingerprint", "left_anti").join(labels, "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row.
@@ -169,14 +186,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     rows = staged(fingerprints(docs, shingle_words), "fingerprints")
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
-    firsts = staged(rows.groupBy("fingerprint").agg(F.min(row).alias("first")), "first-copies")
+    firsts = staged(rows.groupBy("fingerprint").agg(
+        F.min(row).alias("first"), F.count("*").alias("copies")), "first-copies")
     roots = connected_components(similar_fingerprints(firsts.select("fingerprint"), max_distance))
     linked = staged(roots.join(firsts, roots.node == firsts.fingerprint), "linked")
     least = linked.groupBy("root").agg(F.min("first").alias("least"))
     labels = linked.join(least, "root").select("fingerprint", "least")
     named = firsts.join(labels, "fingerprint", "left").select(
         "fingerprint", F.coalesce("least", "first").alias("least"))
-    return rows.join(named, "fingerprint").select(
+    return labelled(rows, named, firsts).select(
         "doc_id", "fingerprint", F.col("least.doc_id").alias("component_id"), "text_key",
         (row == F.col("least")).alias("is_first"))
 
