@@ -14,9 +14,21 @@ from pyspark.sql import functions as F
 from shopstream.session import new_run_dir
 from shopstream.sources.tables import read_table
 
-BUCKET_BYTES = 16 << 20
 SEED = 17
 
+#: A bucket takes this part of a task's memory; its rows are held several times while they are shuffled.
+MEMORY_SHARE = 16
+
+_UNITS = {"k": 10, "m": 20, "g": 30, "t": 40}
+
+
+def bucket_size(executor_memory: str, cores: int) -> int:
+    """Bytes of a bucket, for executors whose memory is written as in Spark's settings."""
+    amount = executor_memory.strip().lower().removesuffix("b")
+    if amount.isdigit():
+        amount += "m"
+    return (int(amount[:-1]) << _UNITS[amount[-1]]) // (MEMORY_SHARE * cores)
+
 
 def shard_of(key: Column, shards: int, seed: int = SEED) -> Column:
     """The shard whose hash with the key is largest.
@@ -30,17 +42,20 @@ def shard_of(key: Column, shards: int, seed: int = SEED) -> Column:
 
 
 def shuffle_to_shards(records: DataFrame, path: str, key: str, size: Column, shards: int,
-                      bucket_bytes: int = BUCKET_BYTES, seed: int = SEED) -> DataFrame:
+                      bucket_bytes: int | None = None, seed: int = SEED) -> DataFrame:
     """Write ``records`` in random order to ``path``, a folder for each shard.
 
     Returns the written rows: all columns of ``records``, then ``shard``,
     ``bucket`` (its order in the shard) and ``place`` (from 0 in the bucket).
     Columns of ``records`` with these names are replaced.  ``size`` is a
-    record's bytes; buckets hold about ``bucket_bytes``, more only if a single
-    record, or copies of one record, are larger.  A null key counts as a key.  Repeated rows each keep a place.
+    record's bytes; buckets hold about ``bucket_bytes`` (by default what suits an
+    executor's memory), more only if a single record, or copies of one record,
+    are larger.  A null key counts as a key.  Repeated rows each keep a place.
     A run that repeats a task after a lost executor gives the same order.
     """
     spark = records.sparkSession
+    bucket_bytes = bucket_bytes or bucket_size(spark.conf.get("spark.executor.memory", "1g"),
+                                               int(spark.conf.get("spark.executor.cores", "1")))
     records = records.drop("shard", "bucket", "place")
     total = records.agg(F.sum(size)).first()[0] or 0
     each = 1 + int(total // (shards * bucket_bytes))

@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shopstream.llm.sharding import shard_of, shuffle_to_shards, with_slots
+from shopstream.llm.sharding import bucket_size, shard_of, shuffle_to_shards, with_slots
 from tests.llm.texts import documents, odd_documents, sentence
 
 
@@ -30,6 +30,11 @@ def test_one_more_shard_takes_rows_only_into_itself(spark):
     assert all(1000 < n < 1500 for n in Counter(r.a for r in rows).values())
 
 
+def test_buckets_suit_the_memory_of_executors():
+    assert bucket_size("16g", 4) == 256 << 20
+    assert bucket_size("1800m", 1) == bucket_size("1800", 1) == bucket_size("1800MB", 1) == (1800 << 20) // 16
+
+
 def test_no_records(spark, scratch):
     found = shuffle_to_shards(documents(spark, []), f"{scratch}/none", "doc_id", F.lit(1), 4)
     assert with_slots(found).count() == 0
