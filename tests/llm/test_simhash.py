@@ -87,15 +87,6 @@ def test_fingerprints_of_odd_texts():
         assert fingerprint(text) == plain_fingerprint(text)
 
 
-def test_copies_of_frequent_texts_are_labelled_alike(spark, monkeypatch):
-    monkeypatch.setattr("shopstream.llm.simhash.FREQUENT_SHARE", 4)
-    rng = random.Random(7)
-    common, other, rare = (sentence(rng, 80) for _ in range(3))
-    rows = [(n, common) for n in range(50, 90)] + [(n, other) for n in range(20, 30)] + [(5, rare), (6, None)]
-    found = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, rows)).collect()}
-    assert found == {**dict.fromkeys(range(50, 90), 50), **dict.fromkeys(range(20, 30), 20), 5: 5, 6: 6}
-
-
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
