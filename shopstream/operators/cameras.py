@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.time import MILLIS_PER_DAY, MILLIS_PER_HOUR, parse_as_of, utc_day_of_millis
 from shopstream.operators.visits import sighting_blocks, visits_of_blocks
+from shopstream.session import spread
 
 MINUTE_MS = 60_000
 HOURS_PER_WEEK = 168
@@ -42,9 +43,11 @@ def site_peak_occupancy(sightings: DataFrame, gap_minutes: int = 30) -> DataFram
     comes = F.struct(F.greatest("first", midnight).alias("at"), F.lit(1).alias("change"))
     goes = F.struct((F.least("last", midnight + MILLIS_PER_DAY - 1) + 1).alias("at"), F.lit(-1).alias("change"))
     changes = (daily.select("projectName", "day", F.inline(F.array(comes, goes)))
-               .groupBy("projectName", "day", "at").agg(F.sum("change").alias("change"))
                .withColumn("minute", F.floor(F.col("at") / MINUTE_MS)))
-    minute = Window.partitionBy("projectName", "day", "minute").orderBy("at")
+    changes = spread(changes, "projectName", "day", "minute")
+    # Changes at one moment count together.
+    minute = (Window.partitionBy("projectName", "day", "minute").orderBy("at")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     present = F.struct(F.sum("change").over(minute).alias("present"), (-F.col("at")).alias("before"))
     minutes = (changes.withColumn("present", present).groupBy("projectName", "day", "minute")
                .agg(F.sum("change").alias("change"), F.max("present").alias("most")))
@@ -78,7 +81,7 @@ FROM counted GROUP BY projectName, day
 
 def camera_sightings(face: DataFrame, cameras: DataFrame, *columns: str) -> DataFrame:
     """Each sighting with a known camera once: ``seq``, ``cameraId`` and ``columns``."""
-    return (face.select("seq", *columns).dropDuplicates(["seq"]).join(cameras, "seq")
+    return (spread(face.select("seq", *columns), "seq").dropDuplicates(["seq"]).join(cameras, "seq")
             .select("seq", "cameraId", *columns))
 
 

@@ -8,6 +8,9 @@ from itertools import combinations
 import pytest
 
 from shopstream.operators import cameras
+from shopstream.operators.cameras import camera_sightings
+from shopstream.operators.sites import sited_sightings
+from shopstream.operators.visits import sighting_blocks, visits_of_blocks
 from shopstream.plans import sites
 from shopstream.sources.tables import read_table
 from tests.compare import data_dir
@@ -46,6 +49,17 @@ def test_occupancy_equals_counting_at_every_arrival(spark):
     assert found == want and len(want) > 3
 
 
+def test_steps_over_whole_tables_keep_their_partitions(spark):
+    """Merged by their packed size, narrow rows would take far more memory in one task."""
+    face = spark.range(1000).selectExpr("id AS seq", "id % 90 AS visitorId", f"{START} + id * 60000 AS enterTime")
+    taken = spark.range(1000).selectExpr("id AS seq", "id % 3 AS cameraId")
+    places = spark.createDataFrame([(0, "a"), (1, "b"), (2, "b")], "cameraId bigint, projectName string")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stays = visits_of_blocks(sighting_blocks(face, HOUR), HOUR)
+    for frame in (sited_sightings(face, taken, places, "visitorId"), camera_sightings(face, taken, "visitorId"), stays):
+        assert frame.rdd.getNumPartitions() == parts > 1
+
+
 def test_planted_outage_is_found_and_quiet_nights_are_not(spark):
     rows = []
     for hour in range(4 * 168):
