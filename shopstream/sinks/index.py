@@ -23,6 +23,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import repeat
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -181,37 +182,42 @@ def index_documents(df: DataFrame, settings: IndexSettings, doc_cols: list[str],
     ``version`` (e.g. a streaming batch id) orders rewrites of one document
     id: the index keeps the highest version.  Documents are serialised to
     JSON inside the JVM (``to_json``, nulls written as JSON null); Python
-    receives them in Arrow batches (``mapInPandas``) only to frame bulk
-    requests.  Every partition delivers its own rows; only their number
-    reaches the driver.
+    receives them in Arrow batches (``mapInArrow``) only to frame bulk
+    requests, and hands the batches back as they are.  What is the same for
+    all documents is added by Spark.  Every partition delivers its own rows;
+    only their number reaches the driver.
     """
     if (index is None) == (index_col is None):
         raise ValueError("give exactly one of index and index_col")
     settings_ = settings
     ship_package(df.sparkSession)
     framed = df.select(
-        (F.col(index_col) if index_col else F.lit(index)).alias("_index"),
         (F.col(id_col).cast("string") if id_col else F.lit(None).cast("string")).alias("_id"),
         F.to_json(F.struct(*[F.col(c) for c in doc_cols]),
-                  {"ignoreNullFields": "false"}).alias("_doc"))
+                  {"ignoreNullFields": "false"}).alias("_doc"),
+        *([F.col(index_col).cast("string").alias("_index")] if index_col else []))
 
     def run(batches):
         transport = settings_.transport
         try:
-            for pdf in batches:
-                ids = pdf["_id"].where(pdf["_id"].notna(), None)
+            for batch in batches:
+                ids, docs, *indexes = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
                 deliver([Action(i, d, doc_id, settings_.doc_type, version)
-                         for i, doc_id, d in zip(pdf["_index"], ids, pdf["_doc"])],
+                         for i, doc_id, d in zip(indexes[0] if indexes else repeat(index), ids, docs)],
                         transport, settings_.flush_size, settings_.max_retries, settings_.backoff_seconds)
-                yield pdf.assign(_type=settings_.doc_type, _version=version)
+                yield batch
         finally:
             transport.close()
 
-    accepted = framed.mapInPandas(run, ACCEPTED)
+    accepted = framed.mapInArrow(run, ", ".join(f"{name} STRING" for name in framed.columns))
     if not isinstance(settings.transport, FolderTransport):
         return accepted.count()
     counted = Observation("accepted documents")
+    # A fixed index is added last, as a literal, which Spark need not sort by to write one folder for each index.
     (accepted.observe(counted, F.count(F.lit(1)).alias("n"))
+     .select("_id", "_doc", F.lit(settings.doc_type).cast("string").alias("_type"),
+             F.lit(version).cast("bigint").alias("_version"),
+             F.col("_index") if index_col else F.lit(index).alias("_index"))
      .write.mode("append").partitionBy("_index").parquet(settings.transport.root))
     return int(counted.get["n"])
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from shopstream.plans import logs, reports
 from shopstream.sinks import jdbc, text
 from shopstream.sinks.index import (
+    ACCEPTED,
     BulkIndexError,
+    FolderTransport,
     IndexSettings,
     deliver,
     Action,
@@ -141,6 +143,19 @@ def test_index_documents_from_spark_replay_overwrites(spark, sf001, scratch):
     assert sorted(map(tuple, held.collect())) == sorted(map(tuple, docs.distinct().collect()))
 
 
+@pytest.mark.parametrize("where", [{"index": "fixed"}, {"index_col": "day"}])
+def test_documents_keep_null_ids_and_fields_and_go_to_their_index(spark, scratch, where):
+    rows = [("a", "x", "d1"), ("a", "x", "d1"), (None, None, "d2"), (None, "", "d2"), ("b", None, None)]
+    docs = spark.createDataFrame(rows, "id STRING, text STRING, day STRING")
+    settings = IndexSettings(FolderTransport(scratch), flush_size=2, doc_type="note")
+    assert index_documents(docs, settings, ["text"], id_col="id", version=3, **where) == len(rows)
+    assert index_documents(docs.where("false"), settings, ["text"], id_col="id", **where) == 0
+    held = spark.read.schema(ACCEPTED).parquet(scratch).select("_index", "_id", "_doc", "_type", "_version")
+    want = [(where.get("index", day), key, json.dumps({"text": text}, separators=(",", ":")), "note", 3)
+            for key, text, day in rows]
+    assert sorted(map(tuple, held.collect()), key=str) == sorted(want, key=str)
+
+
 def test_sql_job_prints_every_row(spark, sf001, capsys):
     result = logs.unique_visitors_sql(spark, sf001, show=False)
     printed = logs.print_rows(result)
