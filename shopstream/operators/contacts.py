ad_reach: deal out plays by site and hour only

Symptom: Matching plays with sightings shuffled about three times as much as the tables hold.
Evidence: All columns of the plays went through a shuffle by seq, only to drop copies, before the shuffle that brings them to their site and hour.
Fix: Copies of a play meet at its site and hour anyway and are counted once there; only the total of plays still needs a shuffle by seq, of two numbers a row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1023 -> 1000 s, shuffle 2.40 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 149 -> 149 MB; at 6 GB of input CPU 4764 -> 3202 s, shuffle 13.90 -> 11.84 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.39 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1284 -> 1126 s, shuffle 2.22 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 149 -> 149 MB.

@@ -57,14 +57,16 @@ def advertisements_by_second(ad: np.ndarray, start: np.ndarray, end: np.ndarray,
 def met_in_slice(plays: pa.Table, seen: pa.Table) -> pa.Table:
     """Contacts of each play, and advertisements met by each visitor, as rows of ``MET``.
 
-    ``plays`` has ``seq``, ``ad``, ``start`` and ``end``.  ``seen`` has a row for
-    each visitor with the ``seconds`` of the sightings in order, and in
-    ``before`` the last second of an earlier slice.
+    ``plays`` has ``seq``, ``ad``, ``start`` and ``end``; rows with the same
+    ``seq`` count once.  ``seen`` has a row for each visitor with the ``seconds``
+    of the sightings in order, and in ``before`` the last second of an earlier
+    slice.
     """
     names = [field.split()[0] for field in MET.split(", ")]
     if not plays.num_rows or not seen.num_rows:
         return pa.table({name: pa.array([], pa.int64()) for name in names})
-    seq, ad, start, end = (plays[name].to_numpy() for name in ("seq", "ad", "start", "end"))
+    seq, kept = np.unique(plays["seq"].to_numpy(), return_index=True)
+    ad, start, end = (plays[name].to_numpy()[kept] for name in ("ad", "start", "end"))
     at = pc.list_flatten(seen["seconds"]).to_numpy()
     firsts = np.cumsum(pc.list_value_length(seen["seconds"]).to_numpy())
     firsts = np.concatenate([[0], firsts[:-1]])
